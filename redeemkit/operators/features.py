@@ -73,29 +73,45 @@ def distinct_merchants(log: DataFrame) -> DataFrame:
     return log.select(normalized("merchant_id")).distinct()
 
 
-def attach_counts(
-    rows: DataFrame,
+def prepare_counts(
     counts: DataFrame,
     key: str,
     columns: Sequence[str],
     max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Left-joins a per-key count table (one row per key) onto ``rows``.
+    """Gets a per-key count table ready to be joined onto large tables.
 
-    Keeps every row of ``rows``; a key that is missing or absent gets 0.
-    The count table is written to the shared folder first and its row count
-    read from the file footers.  Within ``max_broadcast_rows`` it is
-    broadcast, so the large side is never shuffled; beyond it the join is a
-    sort-merge join whose hot keys adaptive execution splits.
+    The table (missing keys dropped: they match nothing) is written to the
+    shared folder and its row count read from the file footers.  Within
+    ``max_broadcast_rows`` it is marked for broadcast, so the large side is
+    never shuffled; beyond it the join stays a sort-merge join whose hot
+    keys adaptive execution splits.
     """
-    spark = rows.sparkSession
+    spark = counts.sparkSession
     limit = broadcast_rows(spark) if max_broadcast_rows is None else max_broadcast_rows
     right = materialize(
         counts.where(F.col(key).isNotNull()).select(key, *columns), f"{key}-counts"
     )
-    if right.count() <= limit:
-        right = F.broadcast(right)
-    return rows.join(right, key, "left").fillna(0, subset=list(columns))
+    return F.broadcast(right) if right.count() <= limit else right
+
+
+def join_counts(
+    rows: DataFrame, prepared: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
+    """Left join keeping every row; a missing or absent key gets 0 counts."""
+    return rows.join(prepared, key, "left").fillna(0, subset=list(columns))
+
+
+def attach_counts(
+    rows: DataFrame,
+    counts: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    max_broadcast_rows: int | None = None,
+) -> DataFrame:
+    """Left-joins a per-key count table (one row per key) onto ``rows``."""
+    prepared = prepare_counts(counts, key, columns, max_broadcast_rows)
+    return join_counts(rows, prepared, key, columns)
 
 
 def training_table(

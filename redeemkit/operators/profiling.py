@@ -27,12 +27,14 @@ def activity_counts(log: DataFrame, source: str) -> DataFrame:
     Grouping sets expand each row into a merchant and a user grouping before
     the partial aggregate, so both counts share one scan and one shuffle.
     """
-    grouped = log.groupingSets(
-        [[normalized("merchant_id")], [normalized("user_id")]],
-        normalized("merchant_id"),
-        normalized("user_id"),
-    ).agg(F.count(F.lit(1)).alias("row_count"), F.grouping_id().alias("gid"))
-    by_merchant = F.col("gid") == 1
+    keyed = log.select(normalized("merchant_id"), normalized("user_id"))
+    grouped = keyed.groupingSets(
+        [["merchant_id"], ["user_id"]], "merchant_id", "user_id"
+    ).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        (F.grouping("user_id") == 1).alias("by_merchant"),
+    )
+    by_merchant = F.col("by_merchant")
     return grouped.select(
         F.lit(source).alias("source"),
         F.when(by_merchant, F.lit("merchant")).otherwise(F.lit("user")).alias("key_kind"),
