@@ -123,21 +123,17 @@ def validation_report(log: DataFrame, columns=OFFLINE_COLUMNS) -> DataFrame:
     One scan computes all columns' counters; ``stack`` turns them into one
     row per column.
     """
+    null_variant = f"(?i)\\A{WHITE_SPACE}*null{WHITE_SPACE}*\\z"
+    padded = f"\\A{WHITE_SPACE}|{WHITE_SPACE}\\z"
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c)
-        trimmed = F.regexp_replace(v, f"\\A{WHITE_SPACE}+|{WHITE_SPACE}+\\z", "")
         aggs += [
             F.count_if(v == F.lit(MISSING_TOKEN)).alias(f"a{i}"),
             F.count_if(v.isNull()).alias(f"b{i}"),
             F.count_if(v == F.lit("")).alias(f"c{i}"),
-            F.count_if(
-                (F.lower(trimmed) == F.lit(MISSING_TOKEN)) & (v != F.lit(MISSING_TOKEN))
-            ).alias(f"d{i}"),
-            F.count_if(
-                (v != F.lit(""))
-                & (v.rlike(f"\\A{WHITE_SPACE}") | v.rlike(f"{WHITE_SPACE}\\z"))
-            ).alias(f"e{i}"),
+            F.count_if(v.rlike(null_variant) & (v != F.lit(MISSING_TOKEN))).alias(f"d{i}"),
+            F.count_if((v != F.lit("")) & v.rlike(padded)).alias(f"e{i}"),
             F.coalesce(F.max(F.length(v)), F.lit(0)).cast("int").alias(f"f{i}"),
         ]
     wide = log.agg(*aggs)
