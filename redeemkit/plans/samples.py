@@ -9,9 +9,21 @@ from redeemkit.config import job_output_dir
 from redeemkit.operators import segments
 from redeemkit.schemas import OFFLINE_COLUMNS
 from redeemkit.sources.files import read_sample_files, write_samples
+from redeemkit.sources.staging import materialize
 from redeemkit.sources.tables import read_offline_records
 
 
+def _write_sample_sets(spark, tables_dir, out) -> DataFrame:
+    """Labels every receipt in one scan, keeps the result, writes both sets from it."""
+    labelled = materialize(
+        segments.labelled_receipts(read_offline_records(spark, tables_dir)),
+        path=f"{out}/receipts.parquet",
+    )
+    write_samples(labelled.where(F.col("label") == 1), f"{out}/positives")
+    write_samples(labelled.where(F.col("label") == 0), f"{out}/negatives")
+    return labelled
+
+
 def sample_split_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -22,10 +34,7 @@ def sample_split_job(
     fails the job.  Returns every receipt with its label.
     """
     out = output_dir or job_output_dir(spark, "sample_split")
-    log = read_offline_records(spark, tables_dir)
-    write_samples(segments.positive_samples(log), f"{out}/positives")
-    write_samples(segments.negative_samples(log), f"{out}/negatives")
-    return segments.labelled_receipts(log)
+    return _write_sample_sets(spark, tables_dir, out)
 
 
 def sample_round_trip(
@@ -38,9 +47,7 @@ def sample_round_trip(
     as they would be for any consumer of these files.
     """
     out = output_dir or job_output_dir(spark, "sample_round_trip")
-    log = read_offline_records(spark, tables_dir)
-    write_samples(segments.positive_samples(log), f"{out}/positives")
-    write_samples(segments.negative_samples(log), f"{out}/negatives")
+    _write_sample_sets(spark, tables_dir, out)
     back_pos = read_sample_files(spark, f"{out}/positives").withColumn("label", F.lit(1))
     back_neg = read_sample_files(spark, f"{out}/negatives").withColumn("label", F.lit(0))
     return back_pos.unionByName(back_neg).select(

@@ -2,10 +2,13 @@
 
 Files are written as text lines built inside the JVM (``concat_ws``), so the
 format is exactly "fields joined by commas, missing as ``null``" with no
-quoting - the format the downstream readers parse.  ``single_file=True``
-funnels the write through one task after a shuffle (the upstream work stays
-parallel) because the consumers want one file; pass ``single_file=False`` to
-write part files in parallel when the output is large.
+quoting - the format the downstream readers parse.
+
+Consumers want one file per output.  That funnels the write through one
+task, so it is done only for outputs within ``spark.redeemkit.singleFileMaxRows``
+rows (counted first; the upstream work stays parallel).  Larger outputs are
+written as parallel part files in the same folder, which every reader of
+the folder handles the same way.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redeemkit.config import single_file_rows
 from redeemkit.functions.lines import csv_line
 from redeemkit.functions.missing import MISSING_TOKEN
 from redeemkit.sources.landed import parse_records
@@ -39,7 +43,7 @@ def write_csv_lines(
 ) -> None:
     """Writes ``columns`` of ``df`` as headerless comma-separated lines."""
     out = df.select(csv_line(columns, missing).alias("value"))
-    if single_file:
+    if single_file and df.count() <= single_file_rows(df.sparkSession):
         out = out.repartition(1)
     out.write.mode(mode).option("compression", "none").text(path)
 

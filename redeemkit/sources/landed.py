@@ -176,7 +176,8 @@ def file_audit(lines: DataFrame, kinds=LANDED_KINDS) -> DataFrame:
     member_lines = lines.join(candidates, "file_name").select(
         "file_name", "representative", "line_no", F.col("line").alias("member_line")
     )
-    rep_lines = lines.select(
+    representatives = candidates.select(F.col("representative").alias("file_name")).distinct()
+    rep_lines = lines.join(representatives, "file_name", "left_semi").select(
         F.col("file_name").alias("representative"),
         "line_no",
         F.col("line").alias("rep_line"),
