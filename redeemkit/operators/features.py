@@ -73,6 +73,41 @@ def distinct_merchants(log: DataFrame) -> DataFrame:
     return log.select(normalized("merchant_id")).distinct()
 
 
+def history_counts(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both count tables from one scan and one shuffle of the log.
+
+    Grouping sets expand each row into its user and its merchant grouping
+    before the partial aggregate; the result is written once to the shared
+    folder and split into the user table and the merchant table, each
+    already materialised (see ``prepare_counts``).
+    """
+    keyed = log.select(
+        normalized("user_id"),
+        normalized("merchant_id"),
+        has_coupon().alias("_coupon"),
+        bought().alias("_bought"),
+    )
+    grouped = keyed.groupingSets([["user_id"], ["merchant_id"]], "user_id", "merchant_id").agg(
+        (F.grouping("merchant_id") == 1).alias("by_user"),
+        F.count_if(F.col("_coupon")).alias("coupons"),
+        F.count_if(F.col("_coupon") & F.col("_bought")).alias("redemptions"),
+        F.count_if(F.col("_bought")).alias("purchases"),
+    )
+    both = materialize(grouped, "history-counts")
+    users = both.where(F.col("by_user")).select(
+        "user_id",
+        F.col("redemptions").alias("user_redemptions"),
+        F.col("purchases").alias("user_purchases"),
+    )
+    merchants = both.where(~F.col("by_user")).select(
+        "merchant_id",
+        F.col("coupons").alias("merchant_coupons"),
+        F.col("redemptions").alias("merchant_redemptions"),
+        F.col("purchases").alias("merchant_purchases"),
+    )
+    return users, merchants
+
+
 def prepare_counts(
     counts: DataFrame,
     key: str,
@@ -89,12 +124,23 @@ def prepare_counts(
     """
     spark = counts.sparkSession
     limit = broadcast_rows(spark) if max_broadcast_rows is None else max_broadcast_rows
-    right = materialize(
-        counts.where(F.col(key).isNotNull()).select(key, *columns), f"{key}-counts"
-    )
+    right = counts.where(F.col(key).isNotNull()).select(key, *columns)
+    if not _reads_files_only(right):
+        right = materialize(right, f"{key}-counts")
     return F.broadcast(right) if right.count() <= limit else right
 
 
+# Plan nodes whose result is worth writing once before it is counted and joined.
+_COMPUTED_NODES = ("Aggregate", "Join", "Window", "Generate", "Expand", "Union", "Sort")
+
+
+def _reads_files_only(df: DataFrame) -> bool:
+    """True when ``df`` only filters and projects stored data, so it is
+    already materialised and counting it is cheap."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return not any(node in plan for node in _COMPUTED_NODES)
+
+
 def join_counts(
     rows: DataFrame, prepared: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
@@ -123,8 +169,10 @@ def training_table(
     labelled row itself (label leakage: metrics are optimistic).  Pass
     ``users`` and ``merchants`` from an earlier period to avoid it.
     """
-    users = user_features(log) if users is None else users
-    merchants = merchant_features(log) if merchants is None else merchants
+    if users is None or merchants is None:
+        from_log = history_counts(log)
+        users = from_log[0] if users is None else users
+        merchants = from_log[1] if merchants is None else merchants
     receipts = labelled_receipts(log).select(*RECEIPT_KEYS, "label")
     out = attach_counts(receipts, users, "user_id", USER_COUNTS)
     out = attach_counts(out, merchants, "merchant_id", MERCHANT_COUNTS)

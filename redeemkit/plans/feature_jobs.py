@@ -64,12 +64,8 @@ def training_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoring_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per scoring request with the five counts; unseen ids get zeros."""
-    log = read_offline_records(spark, tables_dir)
-    return features.scoring_table(
-        read_coupon_requests(spark, tables_dir),
-        features.user_features(log),
-        features.merchant_features(log),
-    )
+    users, merchants = features.history_counts(read_offline_records(spark, tables_dir))
+    return features.scoring_table(read_coupon_requests(spark, tables_dir), users, merchants)
 
 
 def prior_count_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:

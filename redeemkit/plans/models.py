@@ -37,12 +37,8 @@ def _split_training_rows(spark, tables_dir) -> DataFrame:
 
 
 def _scoring_rows(spark, tables_dir) -> DataFrame:
-    log = read_offline_records(spark, tables_dir)
-    return features.scoring_table(
-        read_coupon_requests(spark, tables_dir),
-        features.user_features(log),
-        features.merchant_features(log),
-    )
+    users, merchants = features.history_counts(read_offline_records(spark, tables_dir))
+    return features.scoring_table(read_coupon_requests(spark, tables_dir), users, merchants)
 
 
 def holdout_classifier(spark: SparkSession, tables_dir: str):
@@ -192,8 +188,7 @@ def landed_to_submission(
     lines = read_landed_lines(spark, tables_dir)
     log = ingest_kind(lines, OFFLINE_FILES, f"{out}/offline")
     requests = ingest_kind(lines, REQUEST_FILES, f"{out}/requests", with_date=True)
-    users = materialize(features.user_features(log), path=f"{out}/users.parquet")
-    merchants = materialize(features.merchant_features(log), path=f"{out}/merchants.parquet")
+    users, merchants = features.history_counts(log)
     write_user_table(users, f"{out}/users")
     write_merchant_table(merchants, f"{out}/merchants")
     model, _ = fitted_regressor(spark, log, users, merchants)

@@ -179,8 +179,7 @@ def request_stream_scoring(
     """
     out = output_dir or job_output_dir(spark, "request_stream_scoring")
     log = read_offline_records(spark, tables_dir)
-    users = materialize(features.user_features(log), "stream-users")
-    merchants = materialize(features.merchant_features(log), "stream-merchants")
+    users, merchants = features.history_counts(log)
     rows = materialize(features.training_table(log, users, merchants), "training-rows")
     model = forest.train_regressor(rows)
     user_side = features.prepare_counts(users, "user_id", USER_COUNTS)
