@@ -160,6 +160,43 @@ def attach_counts(
     return join_counts(rows, prepared, key, columns)
 
 
+def with_user_features(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Adds the 2 user counts; an unseen or missing user gets zeros."""
+    return attach_counts(rows, users, "user_id", USER_COUNTS)
+
+
+def with_merchant_features(rows: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Adds the 3 merchant counts; an unseen or missing merchant gets zeros."""
+    return attach_counts(rows, merchants, "merchant_id", MERCHANT_COUNTS)
+
+
+def user_redemptions(log: DataFrame) -> DataFrame:
+    return user_features(log).select("user_id", "user_redemptions")
+
+
+def user_purchases(log: DataFrame) -> DataFrame:
+    return user_features(log).select("user_id", "user_purchases")
+
+
+def merchant_coupons(log: DataFrame) -> DataFrame:
+    return merchant_features(log).select("merchant_id", "merchant_coupons")
+
+
+def merchant_redemptions(log: DataFrame) -> DataFrame:
+    return merchant_features(log).select("merchant_id", "merchant_redemptions")
+
+
+def merchant_purchases(log: DataFrame) -> DataFrame:
+    return merchant_features(log).select("merchant_id", "merchant_purchases")
+
+
+def cast_features(df: DataFrame, columns: Sequence[str], to: str) -> DataFrame:
+    """Casts count columns (text to integer, integer to double); under ANSI
+    mode a value that does not convert fails the job instead of becoming NULL."""
+    targets = set(columns)
+    return df.select(*[F.col(c).cast(to).alias(c) if c in targets else F.col(c) for c in df.columns])
+
+
 def training_table(
     log: DataFrame, users: DataFrame | None = None, merchants: DataFrame | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from redeemkit.functions.missing import MISSING_TOKEN, has_coupon, normalized, redeemed
 from redeemkit.schemas import OFFLINE_COLUMNS
+from redeemkit.sources.staging import spread
 
 # Unicode White_Space code points, as one Java regex class.
 WHITE_SPACE = (
@@ -73,6 +74,13 @@ def activity_extremes(profile: DataFrame, k: int = 5) -> DataFrame:
     return ends[0].unionByName(ends[1])
 
 
+def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """The first n rows under ``order_by`` (default: every column, NULL first),
+    planned as a per-task top-n and a final merge."""
+    order = order_by or [F.col(c).asc_nulls_first() for c in df.columns]
+    return df.orderBy(*order).limit(n)
+
+
 def offline_preview(log: DataFrame, n: int = 10) -> DataFrame:
     """The first n rows under a total order of all 7 columns, NULL first.
 
@@ -136,7 +144,9 @@ def validation_report(log: DataFrame, columns=OFFLINE_COLUMNS) -> DataFrame:
             F.count_if((v != F.lit("")) & v.rlike(padded)).alias(f"e{i}"),
             F.coalesce(F.max(F.length(v)), F.lit(0)).cast("int").alias(f"f{i}"),
         ]
-    wide = log.agg(*aggs)
+    # Regular expressions on every value make this scan CPU-bound; an input
+    # with fewer partitions than cores is spread first.
+    wide = spread(log).agg(*aggs)
     rows = ", ".join(
         f"'{c}', a{i}, b{i}, c{i}, d{i}, e{i}, f{i}" for i, c in enumerate(columns)
     )

@@ -88,3 +88,19 @@ def segment_counts(log: DataFrame) -> DataFrame:
         F.count_if(bought()).alias("purchases"),
         F.try_divide(positives.cast("double"), receipts).alias("redemption_rate"),
     )
+
+
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row: the number of rows and of columns."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "columns", F.lit(len(df.columns)).cast("int")
+    )
+
+
+def redemption_rate(log: DataFrame) -> DataFrame:
+    """One row: redeemed receipts / receipts (NULL without receipts)."""
+    return log.agg(
+        F.try_divide(F.count_if(redeemed()).cast("double"), F.count_if(has_coupon())).alias(
+            "redemption_rate"
+        )
+    )

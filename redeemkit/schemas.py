@@ -103,3 +103,7 @@ MERCHANT_COUNT_FILES = LandedKind(
     MERCHANT_COUNTS,
 )
 LANDED_KINDS = (OFFLINE_FILES, REQUEST_FILES, USER_COUNT_FILES, MERCHANT_COUNT_FILES)
+# Online-log CSV files: a header line and the seven online columns.
+ONLINE_FILES = LandedKind(
+    "online", "landing/online/", ONLINE_COLUMNS, ",".join(ONLINE_COLUMNS), True
+)

@@ -1,7 +1,13 @@
 """Readers and writers: the Parquet tables, landed CSV lines and CSV outputs."""
 
 from redeemkit.sources.files import (
+    read_csv_records,
+    read_feature_table,
+    read_offline_log,
+    read_online_log,
     read_sample_files,
+    read_scoring_requests,
+    text_lines,
     write_csv_lines,
     write_merchant_table,
     write_samples,
@@ -26,7 +32,13 @@ from redeemkit.sources.tables import (
 )
 
 __all__ = [
+    "read_csv_records",
+    "read_feature_table",
+    "read_offline_log",
+    "read_online_log",
     "read_sample_files",
+    "read_scoring_requests",
+    "text_lines",
     "write_csv_lines",
     "write_merchant_table",
     "write_samples",

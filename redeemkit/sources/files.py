@@ -22,11 +22,16 @@ from pyspark.sql import functions as F
 from redeemkit.config import single_file_rows
 from redeemkit.functions.lines import csv_line
 from redeemkit.functions.missing import MISSING_TOKEN
-from redeemkit.sources.landed import parse_records
+from redeemkit.sources.landed import parse_records, reload_counts
 from redeemkit.schemas import (
+    MERCHANT_COUNT_FILES,
     MERCHANT_COUNTS,
     OFFLINE_COLUMNS,
     OFFLINE_FILES,
+    ONLINE_FILES,
+    REQUEST_FILES,
+    USER_COUNT_FILES,
+    LandedKind,
     SUBMISSION_COLUMNS,
     USER_COUNTS,
 )
@@ -73,16 +78,60 @@ def write_submission(df: DataFrame, path: str, **kwargs) -> None:
     write_csv_lines(df, SUBMISSION_COLUMNS, path, **kwargs)
 
 
-def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
-    """Reads headerless 7-column sample files back with the offline-log rules.
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` in the landed-line layout.
 
-    Lines break at any line break; trailing commas are stripped, exactly 7
-    fields make a record and ``null`` becomes SQL NULL.  A line that does not
-    parse is left out, like a rejected landed line.
+    ``file_name`` is the file the line came from; positions inside a file
+    are not tracked (``line_no`` NULL), since no rule depends on them.
     """
-    lines = spark.read.text(path).select(
+    return spark.read.text(path).select(
+        F.lit(None).cast("bigint").alias("line_id"),
         F.input_file_name().alias("file_name"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )
-    return parse_records(lines, replace(OFFLINE_FILES, prefix="")).select(*OFFLINE_COLUMNS)
+
+
+def read_csv_records(spark: SparkSession, path: str, kind: LandedKind) -> DataFrame:
+    """Records of ``kind`` from CSV text files under ``path``.
+
+    Lines break at any line break; the kind's rules decide headers, field
+    counts and counts (see ``redeemkit.sources.landed``).  Lines that do not
+    parse are left out; ``rejected_lines`` over ``text_lines`` lists them.
+    """
+    lines = text_lines(spark, path)
+    anywhere = replace(kind, prefix="")
+    if kind.count_columns:
+        return reload_counts(lines, anywhere).drop("file_name", "line_no")
+    return parse_records(lines, anywhere).drop("file_name", "line_no")
+
+
+def read_offline_log(spark: SparkSession, path: str) -> DataFrame:
+    """The 7-column offline log from CSV files; the header line is dropped."""
+    return read_csv_records(spark, path, OFFLINE_FILES)
+
+
+def read_online_log(spark: SparkSession, path: str) -> DataFrame:
+    """The online activity log from CSV files with its header line."""
+    return read_csv_records(spark, path, ONLINE_FILES)
+
+
+def read_scoring_requests(spark: SparkSession, path: str) -> DataFrame:
+    """6-column scoring requests from CSV files, with ``date`` added as NULL."""
+    return read_csv_records(spark, path, REQUEST_FILES).withColumn(
+        "date", F.lit(None).cast("string")
+    )
+
+
+def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
+    """Positive or negative samples (headerless, 7 columns) read back."""
+    return read_csv_records(spark, path, OFFLINE_FILES).select(*OFFLINE_COLUMNS)
+
+
+def read_feature_table(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """A user or merchant count table written by ``write_user_table`` or
+    ``write_merchant_table`` (or delivered in that form): an empty count is 0
+    and a row with trailing empty fields is kept; a count that is not an
+    integer fails the job."""
+    kind = {"user": USER_COUNT_FILES, "merchant": MERCHANT_COUNT_FILES}[entity]
+    return read_csv_records(spark, path, kind)

@@ -100,3 +100,36 @@ def test_unknown_folder_lines_are_rejected(spark):
     df = lines_frame(spark, "landing/other/", ["a,b"])
     (row,) = landed.rejected_lines(df).collect()
     assert row["reason"] == "unknown_file"
+
+
+def test_csv_readers_round_trip(spark, small, scratch_dir):
+    from redeemkit.operators import features
+    from redeemkit.sources.files import (
+        read_feature_table,
+        read_offline_log,
+        read_scoring_requests,
+        write_merchant_table,
+        write_user_table,
+    )
+
+    log = read_offline_records(spark, small)
+    users = features.user_features(log)
+    merchants = features.merchant_features(log)
+    write_user_table(users, f"{scratch_dir}/users")
+    write_merchant_table(merchants, f"{scratch_dir}/merchants")
+    assert as_bag(spark_rows(read_feature_table(spark, f"{scratch_dir}/users", "user"))) == as_bag(
+        spark_rows(users)
+    )
+    assert as_bag(
+        spark_rows(read_feature_table(spark, f"{scratch_dir}/merchants", "merchant"))
+    ) == as_bag(spark_rows(merchants))
+    # Made-up CSV files with a header, a malformed line and a missing value.
+    with open(f"{scratch_dir}/offline.csv", "w") as fh:
+        fh.write("user_id,merchant_id,coupon_id,discount_rate,distance,date_received,date\n")
+        fh.write("u1,m1,c1,0.9,1,20160101,null\nbad,line\n")
+    rows = read_offline_log(spark, f"{scratch_dir}/offline.csv").collect()
+    assert [tuple(r) for r in rows] == [("u1", "m1", "c1", "0.9", "1", "20160101", None)]
+    with open(f"{scratch_dir}/requests.csv", "w") as fh:
+        fh.write("u1,m1,c1,0.9,1,20160701\n")
+    (req,) = read_scoring_requests(spark, f"{scratch_dir}/requests.csv").collect()
+    assert req["date"] is None and req["date_received"] == "20160701"
