@@ -164,3 +164,26 @@ def test_classification_error_divides_by_rows_evaluated(spark):
     pairs = spark.createDataFrame([(1, 1.0), (0, 1.0), (0, 0.0), (1, 0.0)], "label int, prediction double")
     row = metrics.classification_error(pairs).first()
     assert (row["rows"], row["errors"], row["error"]) == (4, 2, 0.5)
+
+
+def test_shape_rate_and_named_projections(spark, log):
+    assert tuple(segments.table_shape(log).first()) == (11, 7)
+    assert segments.redemption_rate(log).first()[0] == pytest.approx(3 / 7)
+    assert as_dict(features.user_redemptions(log), "user_id", ["user_redemptions"])["u1"] == (2,)
+    assert as_dict(features.merchant_purchases(log), "merchant_id", ["merchant_purchases"])["m2"] == (0,)
+    first = profiling.preview(log, 2, [F.col("user_id"), F.col("merchant_id"), F.col("date").asc_nulls_first()]).collect()
+    assert [(r["user_id"], r["date"]) for r in first] == [("u1", "20160105"), ("u1", "20160105")]
+
+
+def test_with_user_features_keeps_rows_and_zero_fills(spark, log):
+    rows = spark.createDataFrame([("u1",), ("nobody",), (None,)], "user_id string")
+    got = features.with_user_features(rows, features.user_features(log)).collect()
+    assert sorted((r["user_id"] or "", r["user_purchases"]) for r in got) == [
+        ("", 0), ("nobody", 0), ("u1", 3),
+    ]
+
+
+def test_cast_features_fails_on_bad_text(spark):
+    df = spark.createDataFrame([("1",), ("x",)], "user_purchases string")
+    with pytest.raises(Exception):
+        features.cast_features(df, ["user_purchases"], "bigint").collect()
