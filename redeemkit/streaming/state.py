@@ -5,7 +5,8 @@ which the checkpoint folder makes durable.  In ``update`` mode each
 micro-batch emits only the keys it changed, with their new totals; every
 batch's changes are written to their own ``batch_id=N`` folder, overwritten
 if the batch is replayed after a failure.  The current table is the latest
-change of every key.  A restart resumes from the checkpoint: no row is
+change of every key, read from the newest snapshot of the state plus the
+batches written after it.  A restart resumes from the checkpoint: no row is
 skipped or counted twice.
 """
 
@@ -36,24 +37,66 @@ def write_changes(
     return writer.start()
 
 
+SNAPSHOT_EVERY = 50
+
+
+def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_snapshot")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(done) if done else None
+
+
 def current_state(
     spark: SparkSession,
     table_path: str,
     keys: Sequence[str],
     values: Sequence[str],
     schema: StructType,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """The latest value of every key across all written batches.
 
+    Reads the newest snapshot (if any) and only the batches after it; the
+    batch filter prunes older ``batch_id`` folders from the scan.  When more
+    than ``snapshot_every`` batches follow the snapshot, a new snapshot of
+    the current state is written, so reads stay bounded by the state size.
     With no keys the table has one running row: the latest batch's.
     """
     try:
         changes = spark.read.parquet(table_path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    upto = _latest_snapshot(spark, table_path)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") > upto).unionByName(
+            spark.read.parquet(f"{table_path}/_snapshot/upto={upto}").withColumn(
+                "batch_id", F.lit(upto).cast(changes.schema["batch_id"].dataType)
+            )
+        )
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     grouped = changes.groupBy(*keys).agg(latest) if keys else changes.agg(latest)
-    return grouped.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    state = grouped.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    newest = changes.agg(F.max("batch_id"), F.count_distinct("batch_id")).first()
+    if newest[0] is not None and newest[1] > snapshot_every:
+        target = f"{table_path}/_snapshot/upto={newest[0]}"
+        if not _exists(spark, target):
+            state.write.mode("errorifexists").parquet(target)
+            return spark.read.parquet(target)
+    return state
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def batch_table(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:

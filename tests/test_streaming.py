@@ -90,3 +90,17 @@ def test_offline_ingest_stream_loses_and_repeats_no_line(spark, small, scratch_d
     final = jobs.offline_stream_ingest(spark, scratch_dir, out, max_files_per_trigger=2)
     want = landed.parse_offline_lines(lines)
     assert as_bag(spark_rows(final)) == as_bag(spark_rows(want))
+
+
+def test_snapshots_keep_the_state_and_bound_reads(spark, small, offline_source):
+    from redeemkit.streaming import state
+
+    source, land = offline_source
+    out = f"{source}/out"
+    land(4)
+    jobs.streaming_user_features(spark, source, out, max_files_per_trigger=1)
+    first = state.current_state(spark, f"{out}/users", ["user_id"], ["user_redemptions", "user_purchases"], jobs.USER_TABLE, snapshot_every=2)
+    assert state._latest_snapshot(spark, f"{out}/users") == 3
+    again = state.current_state(spark, f"{out}/users", ["user_id"], ["user_redemptions", "user_purchases"], jobs.USER_TABLE, snapshot_every=2)
+    want = features.user_features(read_offline_records(spark, small))
+    assert as_bag(spark_rows(first)) == as_bag(spark_rows(want)) == as_bag(spark_rows(again))
