@@ -222,3 +222,40 @@ def cold_start_summary(requests: DataFrame, log: DataFrame) -> DataFrame:
         F.count_if(unseen_merchant).alias("unseen_merchant"),
         F.count_if(unseen_user & unseen_merchant).alias("unseen_both"),
     )
+
+
+# Day strings are yyyyMMdd: eight digits that form a real calendar day.
+_DAY_DIGITS = "\\A[0-9]{8}\\z"
+# The usual redemption window in this domain, in days after receipt.
+REDEMPTION_WINDOW_DAYS = 15
+
+
+def _day(c: str):
+    text = F.col(c)
+    return F.when(text.rlike(_DAY_DIGITS), F.try_to_date(text, "yyyyMMdd"))
+
+
+def redemption_delays(log: DataFrame, window_days: int = REDEMPTION_WINDOW_DAYS) -> DataFrame:
+    """Per merchant: how long redeemed receipts took to be redeemed.
+
+    Over redeemed receipts (repeats counted): redemptions; undated (either
+    day missing its yyyyMMdd form or not a calendar day); before_receipt
+    (purchase day before the receipt day); same_day; within_window (1 to
+    ``window_days`` days); later (more than ``window_days``); and the exact
+    median delay in days of the dated ones.  The median keeps one map of
+    distinct delays per merchant, bounded by the number of possible days.
+    """
+    delays = log.where(redeemed()).select(
+        normalized("merchant_id"),
+        F.datediff(_day("date"), _day("date_received")).alias("delay"),
+    )
+    d = F.col("delay")
+    return delays.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("redemptions"),
+        F.count_if(d.isNull()).alias("undated"),
+        F.count_if(d < 0).alias("before_receipt"),
+        F.count_if(d == 0).alias("same_day"),
+        F.count_if((d >= 1) & (d <= window_days)).alias("within_window"),
+        F.count_if(d > window_days).alias("later"),
+        F.percentile(d.cast("double"), 0.5).alias("median_delay_days"),
+    )

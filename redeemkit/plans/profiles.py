@@ -98,3 +98,9 @@ def approx_purchase_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_heavy_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchants holding at least 1% of the offline log's rows."""
     return sketches.heavy_merchants(read_offline_records(spark, tables_dir))
+
+
+def redemption_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant: redemptions by delay from receipt (before receipt, same
+    day, within 15 days, later, undated) and the median delay in days."""
+    return profiling.redemption_delays(read_offline_records(spark, tables_dir))
