@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from redeemkit.functions.missing import MISSING_TOKEN, has_coupon, normalized, redeemed
+from redeemkit.operators.features import history_counts, join_counts, prepare_counts
 from redeemkit.schemas import OFFLINE_COLUMNS
 from redeemkit.sources.staging import spread
 
@@ -199,23 +200,26 @@ def channel_activity(offline: DataFrame, online: DataFrame) -> DataFrame:
 
 
 def cold_start_summary(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """How many requests come from unseen users, for unseen merchants, or both."""
-    seen_users = (
-        log.select(normalized("user_id")).where(F.col("user_id").isNotNull()).distinct()
-        .withColumn("user_seen", F.lit(True))
+    """How many requests come from unseen users, for unseen merchants, or both.
+
+    The seen ids are the keys of the history count tables (one scan of the
+    log); each is joined like any count table - broadcast within the checked
+    row bound, sort-merge beyond it.
+    """
+    users, merchants = history_counts(log)
+    seen_users = prepare_counts(
+        users.select("user_id", F.lit(1).alias("user_seen")), "user_id", ["user_seen"]
     )
-    seen_merchants = (
-        log.select(normalized("merchant_id"))
-        .where(F.col("merchant_id").isNotNull())
-        .distinct()
-        .withColumn("merchant_seen", F.lit(True))
+    seen_merchants = prepare_counts(
+        merchants.select("merchant_id", F.lit(1).alias("merchant_seen")),
+        "merchant_id",
+        ["merchant_seen"],
     )
     keyed = requests.select(normalized("user_id"), normalized("merchant_id"))
-    flagged = keyed.join(seen_users, "user_id", "left").join(
-        seen_merchants, "merchant_id", "left"
-    )
-    unseen_user = F.col("user_seen").isNull()
-    unseen_merchant = F.col("merchant_seen").isNull()
+    flagged = join_counts(keyed, seen_users, "user_id", ["user_seen"])
+    flagged = join_counts(flagged, seen_merchants, "merchant_id", ["merchant_seen"])
+    unseen_user = F.col("user_seen") == 0
+    unseen_merchant = F.col("merchant_seen") == 0
     return flagged.agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(unseen_user).alias("unseen_user"),
