@@ -21,6 +21,7 @@ is one group of its own and never matches in a join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,26 +109,44 @@ def history_counts(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users, merchants
 
 
+# A key holding at least this share of the large side's rows is hot: its
+# counts are broadcast and its rows spread over the shuffle instead of
+# landing on one reducer.  At most 1 / HOT_KEY_SHARE keys can be hot.
+HOT_KEY_SHARE = 0.01
+# Share of the large side's key column sampled to find hot keys.
+HOT_KEY_SAMPLE = 0.01
+
+
+@dataclass(frozen=True)
+class PreparedCounts:
+    """A per-key count table ready to join: materialised, its size checked."""
+
+    table: DataFrame
+    key: str
+    columns: tuple
+    broadcast: bool
+
+
 def prepare_counts(
     counts: DataFrame,
     key: str,
     columns: Sequence[str],
     max_broadcast_rows: int | None = None,
-) -> DataFrame:
+) -> PreparedCounts:
     """Gets a per-key count table ready to be joined onto large tables.
 
     The table (missing keys dropped: they match nothing) is written to the
-    shared folder and its row count read from the file footers.  Within
-    ``max_broadcast_rows`` it is marked for broadcast, so the large side is
-    never shuffled; beyond it the join stays a sort-merge join whose hot
-    keys adaptive execution splits.
+    shared folder unless it already is stored data, and its row count read
+    from the file footers.  Within ``max_broadcast_rows`` it is broadcast, so
+    the large side is never shuffled; beyond it ``join_counts`` uses a
+    shuffle join that splits hot keys.
     """
     spark = counts.sparkSession
     limit = broadcast_rows(spark) if max_broadcast_rows is None else max_broadcast_rows
     right = counts.where(F.col(key).isNotNull()).select(key, *columns)
     if not _reads_files_only(right):
         right = materialize(right, f"{key}-counts")
-    return F.broadcast(right) if right.count() <= limit else right
+    return PreparedCounts(right, key, tuple(columns), right.count() <= limit)
 
 
 # Plan nodes whose result is worth writing once before it is counted and joined.
@@ -141,11 +160,49 @@ def _reads_files_only(df: DataFrame) -> bool:
     return not any(node in plan for node in _COMPUTED_NODES)
 
 
-def join_counts(
-    rows: DataFrame, prepared: DataFrame, key: str, columns: Sequence[str]
-) -> DataFrame:
-    """Left join keeping every row; a missing or absent key gets 0 counts."""
-    return rows.join(prepared, key, "left").fillna(0, subset=list(columns))
+def hot_keys(rows: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys that may hold at least ``share`` of ``rows``, from Spark's
+    frequent-items sketch over a sample of the key column (one pass, memory
+    bounded by 1 / share).  It can return a few keys below the share, never
+    more than 1 / share of them."""
+    sampled = rows.select(key).where(F.col(key).isNotNull()).sample(
+        fraction=HOT_KEY_SAMPLE, seed=42
+    )
+    found = sampled.stat.freqItems([key], support=share).first()
+    return sorted(v for v in (found[0] if found else []) if v is not None)
+
+
+def join_counts(rows: DataFrame, prepared: PreparedCounts) -> DataFrame:
+    """Left join keeping every row; a missing or absent key gets 0 counts.
+
+    A broadcast table joins map-side.  Otherwise the hot keys' counts are
+    broadcast and joined map-side, and the shuffle join sees hot and missing
+    keys under a salted key that matches nothing, so such rows spread over
+    all reducers by their input partition instead of piling onto one.
+    """
+    key, columns, table = prepared.key, list(prepared.columns), prepared.table
+    if prepared.broadcast:
+        return rows.join(F.broadcast(table), key, "left").fillna(0, subset=columns)
+    hot = hot_keys(rows, key)
+    hot_table = table.where(F.col(key).isin(hot)).select(
+        key, *[F.col(c).alias(f"_hot_{c}") for c in columns]
+    )
+    with_hot = rows.join(F.broadcast(hot_table), key, "left")
+    spread_out = F.col(key).isNull() | F.col(key).isin(hot)
+    join_key = F.when(
+        spread_out,
+        F.struct(F.lit(True).alias("salted"), F.spark_partition_id().cast("string").alias("k")),
+    ).otherwise(F.struct(F.lit(False).alias("salted"), F.col(key).alias("k")))
+    cold_table = table.select(
+        F.struct(F.lit(False).alias("salted"), F.col(key).alias("k")).alias("_join_key"),
+        *[F.col(c).alias(f"_cold_{c}") for c in columns],
+    )
+    joined = with_hot.withColumn("_join_key", join_key).join(cold_table, "_join_key", "left")
+    filled = [
+        F.coalesce(F.col(f"_hot_{c}"), F.col(f"_cold_{c}"), F.lit(0)).cast("bigint").alias(c)
+        for c in columns
+    ]
+    return joined.select(*[F.col(c) for c in rows.columns], *filled)
 
 
 def attach_counts(
@@ -156,8 +213,7 @@ def attach_counts(
     max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-joins a per-key count table (one row per key) onto ``rows``."""
-    prepared = prepare_counts(counts, key, columns, max_broadcast_rows)
-    return join_counts(rows, prepared, key, columns)
+    return join_counts(rows, prepare_counts(counts, key, columns, max_broadcast_rows))
 
 
 def with_user_features(rows: DataFrame, users: DataFrame) -> DataFrame:

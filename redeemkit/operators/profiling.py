@@ -216,8 +216,7 @@ def cold_start_summary(requests: DataFrame, log: DataFrame) -> DataFrame:
         ["merchant_seen"],
     )
     keyed = requests.select(normalized("user_id"), normalized("merchant_id"))
-    flagged = join_counts(keyed, seen_users, "user_id", ["user_seen"])
-    flagged = join_counts(flagged, seen_merchants, "merchant_id", ["merchant_seen"])
+    flagged = join_counts(join_counts(keyed, seen_users), seen_merchants)
     unseen_user = F.col("user_seen") == 0
     unseen_merchant = F.col("merchant_seen") == 0
     return flagged.agg(

@@ -189,8 +189,7 @@ def request_stream_scoring(
         mine = landed.lines_of(batch, REQUEST_FILES).persist()
         try:
             requests = landed.parse_records(mine, REQUEST_FILES)
-            keyed = features.join_counts(requests, user_side, "user_id", USER_COUNTS)
-            keyed = features.join_counts(keyed, merchant_side, "merchant_id", MERCHANT_COUNTS)
+            keyed = features.join_counts(features.join_counts(requests, user_side), merchant_side)
             scored = forest.propensity(model, keyed, out="prob").select(
                 *[f.name for f in SCORED_REQUESTS.fields]
             )
