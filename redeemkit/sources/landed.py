@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from redeemkit.config import broadcast_rows
 from redeemkit.functions.lines import DIGITS, clean_line, split_fields
 from redeemkit.functions.missing import normalized
 from redeemkit.schemas import LANDED_KINDS, OFFLINE_FILES, REQUEST_FILES, LandedKind
+from redeemkit.sources.staging import materialize
 
 ACCEPTED = "accepted"
 HEADER = "header"
@@ -166,12 +168,17 @@ def file_audit(lines: DataFrame, kinds=LANDED_KINDS) -> DataFrame:
         F.bit_xor(F.xxhash64(F.lit("copy"), "line", "line_no")).alias("fp2"),
     )
     group = Window.partitionBy("lines", "fp1", "fp2")
-    candidates = (
+    candidates = materialize(
         per_file.withColumn("group_size", F.count(F.lit(1)).over(group))
         .withColumn("representative", F.min("file_name").over(group))
         .where(F.col("group_size") > 1)
-        .select("file_name", "representative")
+        .select("file_name", "representative"),
+        "copy-candidates",
     )
+    # One row per file; joined map-side within the broadcast bound, so a file
+    # holding a large share of all lines never sits on one reducer.
+    if candidates.count() <= broadcast_rows(lines.sparkSession):
+        candidates = F.broadcast(candidates)
     # Line-by-line check of each candidate against its representative.
     member_lines = lines.join(candidates, "file_name").select(
         "file_name", "representative", "line_no", F.col("line").alias("member_line")
