@@ -1,4 +1,4 @@
-"""Reference SQL: what each query returns, stated in plain SQL.
+"""Query SQL: what each job returns, stated in plain SQL.
 
 Each ``sql/NAME.sql`` file computes the result of the job ``NAME`` over the
 raw tables, registered as views under their table names.  It is written for
@@ -11,10 +11,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
+def query_sql_names() -> list[str]:
     folder = resources.files("redeemkit.plans") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     return (resources.files("redeemkit.plans") / "sql" / f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Helpers: find a job by name, run reference SQL in DuckDB, compare results."""
+"""Helpers: find a job by name, run a job's SQL in DuckDB, compare results."""
 
 from __future__ import annotations
 

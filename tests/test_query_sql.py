@@ -1,21 +1,21 @@
-"""Every job that has reference SQL returns exactly the SQL's rows."""
+"""Every job that has an SQL statement returns exactly the SQL's rows."""
 
 from __future__ import annotations
 
 import pytest
 
 from helpers import as_bag, duckdb_rows, job, spark_rows
-from redeemkit.plans.reference import reference_sql, reference_sql_names
+from redeemkit.plans.statements import query_sql, query_sql_names
 
-NAMES = reference_sql_names()
+NAMES = query_sql_names()
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, request, folder, name):
+def test_job_matches_query_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     df = job(name)(spark, tables_dir)
-    names, expected = duckdb_rows(reference_sql(name), tables_dir)
+    names, expected = duckdb_rows(query_sql(name), tables_dir)
     assert df.columns == names
     got = as_bag(spark_rows(df))
     want = as_bag(expected)
