@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from redeemkit.functions.missing import MISSING_TOKEN, has_coupon, normalized, redeemed
 from redeemkit.operators.features import history_counts, join_counts, prepare_counts
 from redeemkit.schemas import OFFLINE_COLUMNS
-from redeemkit.sources.staging import spread
+from redeemkit.sources.staging import materialize, spread
 
 # Unicode White_Space code points, as one Java regex class.
 WHITE_SPACE = (
@@ -53,10 +53,11 @@ def activity_profile(offline: DataFrame, online: DataFrame) -> DataFrame:
 def activity_extremes(profile: DataFrame, k: int = 5) -> DataFrame:
     """The k most and k least active ids per (source, key kind); missing ids left out.
 
-    Ties go to the smaller id.  ``row_number() <= k`` lets Spark keep only k
-    rows per group inside each task before the shuffle.
+    Ties go to the smaller id.  The profile is written once and both ends
+    rank that copy, so the logs are scanned once; ``row_number() <= k`` lets
+    Spark keep only k rows per group inside each task before the shuffle.
     """
-    known = profile.where(F.col("key_value").isNotNull())
+    known = materialize(profile.where(F.col("key_value").isNotNull()), "activity-profile")
     group = ["source", "key_kind"]
     ends = []
     for end, order in (("most", F.desc("row_count")), ("least", F.asc("row_count"))):
