@@ -133,3 +133,26 @@ def test_csv_readers_round_trip(spark, small, scratch_dir):
         fh.write("u1,m1,c1,0.9,1,20160701\n")
     (req,) = read_scoring_requests(spark, f"{scratch_dir}/requests.csv").collect()
     assert req["date"] is None and req["date_received"] == "20160701"
+
+
+def test_large_outputs_are_written_in_parallel_parts(spark, small, scratch_dir):
+    from redeemkit.config import SINGLE_FILE_ROWS_CONF
+
+    spark.conf.set(SINGLE_FILE_ROWS_CONF, "10")
+    try:
+        log = read_offline_records(spark, small).repartition(4)
+        write_samples(log, f"{scratch_dir}/parts")
+    finally:
+        spark.conf.unset(SINGLE_FILE_ROWS_CONF)
+    assert len(part_files(f"{scratch_dir}/parts")) == 4
+    assert read_sample_files(spark, f"{scratch_dir}/parts").count() > 0
+
+
+def test_spread_only_repartitions_small_inputs(spark, small):
+    from redeemkit.sources.staging import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = read_offline_records(spark, small).coalesce(1)
+    many = read_offline_records(spark, small).repartition(cores * 2)
+    assert spread(one).rdd.getNumPartitions() == cores
+    assert spread(many) is many
