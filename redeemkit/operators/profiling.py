@@ -90,6 +90,7 @@ def offline_preview(log: DataFrame, n: int = 10) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_first() for c in OFFLINE_COLUMNS]
     head = log.select(*[normalized(c) for c in OFFLINE_COLUMNS]).orderBy(*order).limit(n)
+    # The ranking window sees only the n rows left after the top-n.
     ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *OFFLINE_COLUMNS)
 
