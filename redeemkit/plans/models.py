@@ -31,22 +31,25 @@ from redeemkit.sources.tables import (
 from redeemkit.plans.ingest import ingest_kind
 
 
-def _split_training_rows(spark, tables_dir) -> DataFrame:
-    rows = features.training_table(read_offline_records(spark, tables_dir))
+def _split_training_rows(spark, tables_dir, history=None) -> DataFrame:
+    log = read_offline_records(spark, tables_dir)
+    users, merchants = history or features.history_counts(log)
+    rows = features.training_table(log, users, merchants)
     return materialize(forest.with_holdout(rows), "training-rows")
 
 
-def _scoring_rows(spark, tables_dir) -> DataFrame:
-    users, merchants = features.history_counts(read_offline_records(spark, tables_dir))
+def _scoring_rows(spark, tables_dir, history) -> DataFrame:
+    users, merchants = history
     return features.scoring_table(read_coupon_requests(spark, tables_dir), users, merchants)
 
 
-def holdout_classifier(spark: SparkSession, tables_dir: str):
+def holdout_classifier(spark: SparkSession, tables_dir: str, history=None):
     """The forest classifier fit on the training side of the hash split.
 
-    Returns the model and the split training rows.
+    ``history`` is the (users, merchants) count tables when the caller has
+    them already.  Returns the model and the split training rows.
     """
-    rows = _split_training_rows(spark, tables_dir)
+    rows = _split_training_rows(spark, tables_dir, history)
     model = forest.train_classifier(rows.where(F.col("split") == "train"))
     return model, rows
 
@@ -84,8 +87,9 @@ def classifier_submission_job(
     """Scores every request with the holdout-validated classifier as 0.0 or 1.0
     and writes the submission as one headerless CSV file."""
     out = output_dir or job_output_dir(spark, "classifier_submission")
-    model, _ = holdout_classifier(spark, tables_dir)
-    scored = forest.majority_class(model, _scoring_rows(spark, tables_dir), out="prob")
+    history = features.history_counts(read_offline_records(spark, tables_dir))
+    model, _ = holdout_classifier(spark, tables_dir, history)
+    scored = forest.majority_class(model, _scoring_rows(spark, tables_dir, history), out="prob")
     result = materialize(metrics.submission_rows(scored), path=f"{out}/submission.parquet")
     write_submission(result, f"{out}/submission")
     return result
@@ -130,8 +134,10 @@ def regressor_submission_job(
     """Scores every request with the regressor as a propensity in [0, 1] and
     writes the submission as one headerless CSV file."""
     out = output_dir or job_output_dir(spark, "regressor_submission")
-    model, _ = fitted_regressor(spark, read_offline_records(spark, tables_dir))
-    scored = forest.propensity(model, _scoring_rows(spark, tables_dir), out="prob")
+    log = read_offline_records(spark, tables_dir)
+    history = features.history_counts(log)
+    model, _ = fitted_regressor(spark, log, *history)
+    scored = forest.propensity(model, _scoring_rows(spark, tables_dir, history), out="prob")
     result = materialize(metrics.submission_rows(scored), path=f"{out}/submission.parquet")
     write_submission(result, f"{out}/submission")
     return result
