@@ -7,18 +7,13 @@ from collections import Counter
 
 import duckdb
 
-from redeemkit import streaming
-from redeemkit.plans import feature_jobs, ingest, models, profiles, samples
+from redeemkit.cli import jobs
 
 TABLES = ("offline_records", "online_records", "coupon_requests", "landed_lines")
-JOB_MODULES = (samples, feature_jobs, ingest, profiles, models, streaming)
 
 
 def job(name: str):
-    for module in JOB_MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
-    raise KeyError(name)
+    return jobs()[name]
 
 
 def duckdb_rows(sql: str, tables_dir: str):
