@@ -79,8 +79,8 @@ def history_counts(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Grouping sets expand each row into its user and its merchant grouping
     before the partial aggregate; the result is written once to the shared
-    folder and split into the user table and the merchant table, each
-    already materialised (see ``prepare_counts``).
+    folder, partitioned by kind, and read back as the user table and the
+    merchant table, each already materialised (see ``prepare_counts``).
     """
     keyed = log.select(
         normalized("user_id"),
@@ -89,18 +89,19 @@ def history_counts(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         bought().alias("_bought"),
     )
     grouped = keyed.groupingSets([["user_id"], ["merchant_id"]], "user_id", "merchant_id").agg(
-        (F.grouping("merchant_id") == 1).alias("by_user"),
+        F.when(F.grouping("merchant_id") == 1, F.lit("user")).otherwise(F.lit("merchant")).alias("kind"),
         F.count_if(F.col("_coupon")).alias("coupons"),
         F.count_if(F.col("_coupon") & F.col("_bought")).alias("redemptions"),
         F.count_if(F.col("_bought")).alias("purchases"),
     )
-    both = materialize(grouped, "history-counts")
-    users = both.where(F.col("by_user")).select(
+    # Split by kind on disk, so each table's reads and row count touch only its files.
+    both = materialize(grouped, "history-counts", partition_by=["kind"])
+    users = both.where(F.col("kind") == "user").select(
         "user_id",
         F.col("redemptions").alias("user_redemptions"),
         F.col("purchases").alias("user_purchases"),
     )
-    merchants = both.where(~F.col("by_user")).select(
+    merchants = both.where(F.col("kind") == "merchant").select(
         "merchant_id",
         F.col("coupons").alias("merchant_coupons"),
         F.col("redemptions").alias("merchant_redemptions"),

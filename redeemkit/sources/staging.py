@@ -18,11 +18,20 @@ def staging_path(spark, name: str) -> str:
     return f"{shared_dir(spark)}/redeemkit/staging/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "table", path: str | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet (to ``path`` or a fresh staging folder) and reads it back."""
+def materialize(
+    df: DataFrame, name: str = "table", path: str | None = None, partition_by=None
+) -> DataFrame:
+    """Writes ``df`` as Parquet (to ``path`` or a fresh staging folder) and reads it back.
+
+    ``partition_by`` names columns to split the files by, so readers that
+    filter on them open only the matching folders.
+    """
     spark = df.sparkSession
     target = path or staging_path(spark, name)
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return spark.read.parquet(target)
 
 
