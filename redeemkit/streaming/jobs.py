@@ -9,9 +9,13 @@ run over everything, however often the job was stopped.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from redeemkit.config import job_output_dir
 from redeemkit.functions.missing import bought, has_coupon, normalized, redeemed
@@ -165,6 +169,34 @@ def offline_stream_ingest(
     return batch_table(spark, f"{out}/records", OFFLINE_RECORDS)
 
 
+def _scoring_setup(spark: SparkSession, tables_dir: str, out: str):
+    """The model and count tables a scoring stream keeps for its whole life.
+
+    Built once: count tables and the fitted regressor are written to a fresh
+    attempt folder, then a one-row pointer table names that folder.  A
+    restart finds the pointer and loads the same model and counts instead
+    of refitting, so every batch is scored alike.  A setup interrupted
+    before its pointer was written is simply built again in a new folder.
+    """
+    pointer = f"{out}/setup"
+    try:
+        folder = spark.read.parquet(pointer).first()["folder"]
+    except AnalysisException:
+        folder = f"{out}/setup-{uuid.uuid4().hex}"
+        log = read_offline_records(spark, tables_dir)
+        users, merchants = features.history_counts(log)
+        users = materialize(users, path=f"{folder}/users")
+        merchants = materialize(merchants, path=f"{folder}/merchants")
+        rows = materialize(features.training_table(log, users, merchants), "training-rows")
+        forest.train_regressor(rows).write().save(f"{folder}/model")
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.parquet(pointer)
+    return (
+        RandomForestRegressionModel.load(f"{folder}/model"),
+        spark.read.parquet(f"{folder}/users"),
+        spark.read.parquet(f"{folder}/merchants"),
+    )
+
+
 def request_stream_scoring(
     spark: SparkSession,
     tables_dir: str,
@@ -173,15 +205,13 @@ def request_stream_scoring(
 ) -> DataFrame:
     """Request lines scored as they land by a regressor trained beforehand.
 
-    The model and the count tables are built once from the offline log; the
-    count tables are prepared (materialised, size-checked) before the stream
-    starts, so every batch only parses, joins and scores its own lines.
+    The model and the count tables are built once from the offline log and
+    kept with the stream (see ``_scoring_setup``); the count tables are
+    prepared (size-checked) before the stream starts, so every batch only
+    parses, joins and scores its own lines.
     """
     out = output_dir or job_output_dir(spark, "request_stream_scoring")
-    log = read_offline_records(spark, tables_dir)
-    users, merchants = features.history_counts(log)
-    rows = materialize(features.training_table(log, users, merchants), "training-rows")
-    model = forest.train_regressor(rows)
+    model, users, merchants = _scoring_setup(spark, tables_dir, out)
     user_side = features.prepare_counts(users, "user_id", USER_COUNTS)
     merchant_side = features.prepare_counts(merchants, "merchant_id", MERCHANT_COUNTS)
 

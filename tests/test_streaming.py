@@ -104,3 +104,28 @@ def test_snapshots_keep_the_state_and_bound_reads(spark, small, offline_source):
     again = state.current_state(spark, f"{out}/users", ["user_id"], ["user_redemptions", "user_purchases"], jobs.USER_TABLE, snapshot_every=2)
     want = features.user_features(read_offline_records(spark, small))
     assert as_bag(spark_rows(first)) == as_bag(spark_rows(want)) == as_bag(spark_rows(again))
+
+
+def test_request_scoring_keeps_its_model_across_restarts(spark, small, scratch_dir):
+    from pyspark.ml.regression import RandomForestRegressionModel
+
+    from redeemkit.operators import forest
+    from redeemkit.schemas import MERCHANT_COUNTS, USER_COUNTS
+
+    lines = read_landed_lines(spark, small)
+    land = land_in_parts(spark, scratch_dir, "landed_lines", lines, F.col("line_id"), 4)
+    # The scoring stream also reads offline_records from the same folder.
+    read_offline_records(spark, small).write.parquet(f"{scratch_dir}/offline_records.parquet")
+    out = f"{scratch_dir}/out"
+    land(2)
+    jobs.request_stream_scoring(spark, scratch_dir, out, max_files_per_trigger=1)
+    folder = spark.read.parquet(f"{out}/setup").first()["folder"]
+    land(2)
+    final = jobs.request_stream_scoring(spark, scratch_dir, out, max_files_per_trigger=1)
+    assert spark.read.parquet(f"{out}/setup").first()["folder"] == folder
+    model = RandomForestRegressionModel.load(f"{folder}/model")
+    requests = landed.parse_request_lines(lines)
+    keyed = features.attach_counts(requests, spark.read.parquet(f"{folder}/users"), "user_id", USER_COUNTS)
+    keyed = features.attach_counts(keyed, spark.read.parquet(f"{folder}/merchants"), "merchant_id", MERCHANT_COUNTS)
+    want = forest.propensity(model, keyed, out="prob").select(*final.columns)
+    assert as_bag(spark_rows(final)) == as_bag(spark_rows(want))
