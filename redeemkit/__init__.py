@@ -18,6 +18,7 @@ Layout:
   ``(spark, tables_dir)`` that reads the tables and returns a DataFrame.
 * ``streaming`` - Structured Streaming versions of ingest, counting and
   scoring that survive stops and restarts.
+* ``cli`` - ``python -m redeemkit JOB TABLES_DIR`` runs any job.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "cli"]
