@@ -30,10 +30,10 @@ from redeemkit.schemas import (
     OFFLINE_FILES,
     ONLINE_FILES,
     REQUEST_FILES,
-    USER_COUNT_FILES,
-    LandedKind,
     SUBMISSION_COLUMNS,
+    USER_COUNT_FILES,
     USER_COUNTS,
+    LandedKind,
 )
 
 

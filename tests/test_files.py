@@ -156,3 +156,19 @@ def test_spread_only_repartitions_small_inputs(spark, small):
     many = read_offline_records(spark, small).repartition(cores * 2)
     assert spread(one).rdd.getNumPartitions() == cores
     assert spread(many) is many
+
+
+def test_online_log_reader(spark, scratch_dir):
+    from redeemkit.sources.files import read_online_log
+
+    # Made-up online log: header, a click, a fixed-price purchase, a short line.
+    with open(f"{scratch_dir}/online.csv", "w") as fh:
+        fh.write("user_id,merchant_id,action,coupon_id,discount_rate,date_received,date\n")
+        fh.write("u1,s1,0,null,null,null,null\n")
+        fh.write("u2,s1,1,fixed,fixed,20160301,20160301\n")
+        fh.write("u3,s2\n")
+    rows = sorted(tuple(r) for r in read_online_log(spark, f"{scratch_dir}/online.csv").collect())
+    assert rows == [
+        ("u1", "s1", "0", None, None, None, None),
+        ("u2", "s1", "1", "fixed", "fixed", "20160301", "20160301"),
+    ]

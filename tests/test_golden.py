@@ -187,3 +187,10 @@ def test_cast_features_fails_on_bad_text(spark):
     df = spark.createDataFrame([("1",), ("x",)], "user_purchases string")
     with pytest.raises(Exception):
         features.cast_features(df, ["user_purchases"], "bigint").collect()
+
+
+def test_labelled_samples_union_stored_sets(log):
+    both = segments.labelled_samples(segments.positive_samples(log), segments.negative_samples(log))
+    labels = sorted(r["label"] for r in both.collect())
+    assert labels == [0, 0, 0, 0, 1, 1, 1]
+    assert both.columns[-1] == "label"
