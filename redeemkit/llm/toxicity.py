@@ -35,8 +35,8 @@ from redeemkit.llm.words import text_chunks
 FIT_DOCUMENTS = 1000
 TOXIC = 0.5
 SENTENCE_WORDS = 100
-_TOKEN = re.compile(r"[^\W_]+|[.!?\n]")
-_BREAKS = frozenset(".!?\n")
+BREAKS, END = ".!?\n", "\x1e"
+_TOKEN = re.compile(rf"[^\W_]+|[{BREAKS}{END}]")
 REMEMBERED_WORDS = 400_000
 
 
@@ -54,20 +54,21 @@ def features(word: str) -> tuple[str, ...]:
     return ("", word, f"^{word[:5]}", f"^{word[:4]}", f"{word[-4:]}$")
 
 
-def sentences(text: str) -> tuple[list[str], np.ndarray]:
-    """The words of a text in lower case, and the length of each sentence.  One with
-    more than ``SENTENCE_WORDS`` words counts as several."""
-    tokens = _TOKEN.findall(text.lower())
-    ends = np.array([i for i, t in enumerate(tokens) if t in _BREAKS] + [len(tokens)])
-    lengths = np.diff(ends, prepend=-1) - 1
+def tokenise(texts: list[str]) -> list[str]:
+    """Lower-case words and the breaks between sentences (``BREAKS``) and texts."""
+    return _TOKEN.findall(END.join(t.replace(END, " ") for t in texts).lower())
+
+
+def sentence_lengths(is_word: np.ndarray) -> np.ndarray:
+    """Words in each run between breaks; one above ``SENTENCE_WORDS`` counts as several."""
+    lengths = np.diff(np.flatnonzero(~np.r_[False, is_word, False])) - 1
     lengths = lengths[lengths > 0]
     if lengths.max(initial=0) > SENTENCE_WORDS:
         pieces = -(-lengths // SENTENCE_WORDS)
-        last = np.cumsum(pieces) - 1
         cut = np.full(int(pieces.sum()), SENTENCE_WORDS)
-        cut[last] = lengths - (pieces - 1) * SENTENCE_WORDS
+        cut[np.cumsum(pieces) - 1] = lengths - (pieces - 1) * SENTENCE_WORDS
         lengths = cut
-    return [t for t in tokens if t not in _BREAKS], lengths
+    return lengths
 
 
 def forward_backward(scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,16 +118,16 @@ def toxic_terms(words: np.ndarray, toxic: np.ndarray) -> set[str]:
 
 def fit_tagger(texts: list[str], toxic: list[int]) -> Tagger:
     """Fits the field to labelled documents (plain gradient steps on the likelihood)."""
-    split = [sentences(t) for t in texts]
-    words = np.array([w for own, _ in split for w in own], object)
+    tokens = np.array(tokenise(texts), object)
+    is_word = ~np.isin(tokens, [*BREAKS, END])
+    words, of_doc = tokens[is_word], np.cumsum(tokens == END)[is_word]
     if not len(words) or len(set(toxic)) < 2:
         return Tagger({"": -20.0}, np.zeros((2, 2)), 1.0)
-    of_doc = np.repeat(np.arange(len(split)), [len(own) for own, _ in split])
     terms = toxic_terms(words, np.array(toxic)[of_doc])
     tags = np.array([w in terms or "^" + w[:5] in terms for w in words]) & (np.array(toxic)[of_doc] == 1)
 
     # Learn from every sentence that holds a toxic word, and as many words of others.
-    lengths = np.concatenate([s for _, s in split])
+    lengths = sentence_lengths(is_word)
     of_sentence = np.repeat(np.arange(len(lengths)), lengths)
     hit = np.bincount(of_sentence, tags, len(lengths)) > 0
     others = np.random.default_rng(3).permutation(np.flatnonzero(~hit))
@@ -153,7 +154,7 @@ def fit_tagger(texts: list[str], toxic: list[int]) -> Tagger:
     keep = np.abs(weights) > 1e-3
     tagger = Tagger(dict(zip(names[keep].tolist(), weights[keep].tolist())), moves, 1.0)
 
-    evidence = np.array([e for e, _ in tag_documents(tagger, split, {})])
+    evidence = tag_texts(tagger, texts, {})[0]
     label = np.array(toxic)
     cuts = np.unique(evidence)
     cuts = np.sqrt(np.maximum(cuts[:-1], 1e-3) * np.maximum(cuts[1:], 1e-3))
@@ -164,20 +165,22 @@ def fit_tagger(texts: list[str], toxic: list[int]) -> Tagger:
     return tagger
 
 
-def tag_documents(tagger: Tagger, split: list[tuple[list[str], np.ndarray]], known: dict[str, float]):
-    """(evidence, probability of each word) of each document.  ``known`` keeps word
-    scores from call to call."""
+def tag_texts(tagger: Tagger, texts: list[str], known: dict[str, float]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The evidence of each text, and the numbers of its toxic words.  ``known`` keeps
+    word scores from call to call."""
+    tokens = tokenise(texts)
+    known.update({**dict.fromkeys(BREAKS, -np.inf), END: np.inf})
     get = tagger.weights.get
-    for own, _ in split:
-        for word in own:
-            if word not in known:
-                known[word] = sum(get(f, 0.0) for f in features(word))
-    scores = np.array([known[w] for own, _ in split for w in own])
-    if not len(scores):
-        return [(0.0, scores)] * len(split)
-    p, _ = forward_backward(scores, tagger.moves, np.concatenate([s for _, s in split]).astype(int))
-    parts = np.split(p, np.cumsum([len(own) for own, _ in split])[:-1])
-    return [(float(np.square(part).sum()), part) for part in parts]
+    for word in set(tokens).difference(known):
+        known[word] = sum([get(f, 0.0) for f in features(word)])
+    scores = np.fromiter(map(known.__getitem__, tokens), float, len(tokens))
+    is_word = np.isfinite(scores)
+    of_text = np.cumsum(scores == np.inf)[is_word]
+    p, _ = forward_backward(scores[is_word], tagger.moves, sentence_lengths(is_word))
+    first = np.searchsorted(of_text, np.arange(len(texts)))
+    toxic = np.flatnonzero(p >= TOXIC)
+    numbers = np.split(toxic - first[of_text[toxic]], np.searchsorted(of_text[toxic], np.arange(1, len(texts))))
+    return np.bincount(of_text, np.square(p), len(texts)), numbers
 
 
 def train_tagger(docs: DataFrame, labels: DataFrame) -> Tagger:
@@ -208,9 +211,9 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
-                found = tag_documents(tagger, [sentences(t) for t in texts], known)
-                scores = [e / (e + tagger.half) for e, _ in found]
-                spans = [_spans(t, np.flatnonzero(p >= TOXIC)) for t, (_, p) in zip(texts, found)]
+                evidence, numbers = tag_texts(tagger, texts, known)
+                scores = evidence / (evidence + tagger.half)
+                spans = [_spans(t, own) for t, own in zip(texts, numbers)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(scores, pa.float64()), pa.array(spans, kind)],
                     names=[*part.schema.names, "score", "toxic_spans"],
@@ -225,5 +228,5 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def _spans(text: str, numbers: np.ndarray) -> list[dict[str, int]]:
     if not len(numbers):
         return []
-    found = [m.span() for m in _TOKEN.finditer(text) if m[0] not in _BREAKS]
+    found = [m.span() for m in _TOKEN.finditer(text) if m[0] not in BREAKS + END]
     return [{"start": found[i][0], "end": found[i][1]} for i in numbers.tolist() if i < len(found)]
