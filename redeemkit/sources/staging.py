@@ -24,7 +24,8 @@ def materialize(
     """Writes ``df`` as Parquet (to ``path`` or a fresh staging folder) and reads it back.
 
     ``partition_by`` names columns to split the files by, so readers that
-    filter on them open only the matching folders.
+    filter on them open only the matching folders.  The table keeps the schema
+    of ``df``, also when it has no rows and so no files.
     """
     spark = df.sparkSession
     target = path or staging_path(spark, name)
@@ -32,7 +33,7 @@ def materialize(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def spread(df: DataFrame) -> DataFrame:
