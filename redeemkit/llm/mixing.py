@@ -176,21 +176,24 @@ def mixed_documents(docs: DataFrame, weigh, share: float = 1.5) -> DataFrame:
     rows = parts.groupBy("doc_id", "place", "pass", "size").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("parts")
     ).dropDuplicates(["doc_id", "pass"]).select(F.col("doc_id").alias("taken_id"), "size", "parts")
-    names = docs.columns
-    joined = docs.join(rows, docs.doc_id.cast("long").eqNullSafe(rows.taken_id))
+    schema = docs.schema
+    joined = docs.join(rows, docs.doc_id.cast("long").eqNullSafe(rows.taken_id)).select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), rows["size"], rows["parts"]
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            columns = dict(zip(schema.names, batch.column("doc").flatten()))
             texts = [
                 cut_words(text, size, [(p["first"], p["last"]) for p in own])
-                for text, size, own in zip(*(batch.column(c).to_pylist() for c in ("text", "size", "parts")))
+                for text, size, own in zip(columns["text"].to_pylist(), *(batch.column(c).to_pylist() for c in ("size", "parts")))
             ]
-            columns = {n: batch.column(n) for n in names} | {"text": pa.array(texts, pa.string())}
+            columns["text"] = pa.array(texts, pa.string())
             if "n_chars" in columns:
-                columns["n_chars"] = pa.array([len(t) for t in texts]).cast(columns["n_chars"].type)
+                columns["n_chars"] = pa.array([len(t) for t in texts], pa.int64()).cast(columns["n_chars"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return joined.select(*[docs[c] for c in names], "size", "parts").mapInArrow(cut, docs.schema)
+    return joined.mapInArrow(cut, schema)
 
 
 def cut_words(text: str, size: int, parts: list[tuple[int, int]]) -> str:

@@ -196,7 +196,8 @@ def train_tagger(docs: DataFrame, labels: DataFrame) -> Tagger:
         model = pickle.dumps(fit_tagger([t for t, _ in rows], [int(y) for _, y in rows]))
         yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
 
-    return pickle.loads(bytes(texts.repartition(1).mapInArrow(fit, "model binary").first()[0]))
+    fitted = texts.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(bytes(fitted[0])) if fitted else fit_tagger([], [])
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
