@@ -40,8 +40,8 @@ MAX_CODE_BITS = 20
 STRETCH = 256
 BLOCK_TOKENS = 1 << 20
 NULL_ID = -1 - (1 << 62)
-# Words whose token ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Words whose token ids a Python process remembers before it starts afresh.
+REMEMBERED_WORDS = 700_000
 
 
 # --- Tokens -------------------------------------------------------------------
@@ -55,19 +55,25 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@functools.lru_cache(maxsize=2)
+def _remembered(path: str) -> dict[str, bytes]:
+    """Token ids by stretch of text; lives as long as the Python process of a task."""
+    return {}
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = True) -> DataFrame:
-    """(doc_id, n_tokens, ids): the ids of each text and then ``end_id``, as packed
-    unsigned 32-bit integers.
+    """(doc_id, n_tokens, ids): the ids of each text and then ``end_id``, packed as
+    unsigned integers of 16 bits, or of 32 if the vocabulary needs them.
 
-    ``by_word`` encodes each distinct stretch between blanks, tabs and line feeds
-    once and reuses it.  That is only right for tokenizers that drop white space.
+    ``by_word`` encodes each distinct word once and reuses it.  That is only right for
+    tokenizers that ignore case and white space and part words from punctuation.
     """
+    kind = np.dtype("<u2" if _tokenizer(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
-        pack = lambda encodings: [np.array(e.ids, np.uint32).tobytes() for e in encodings]
-        end = np.uint32(end_id).tobytes()
-        known: dict[str, bytes] = {}
+        tokenizer, known = _tokenizer(tokenizer_path), _remembered(tokenizer_path)
+        pack = lambda texts: [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        end = np.array(end_id, kind).tobytes()
         for batch in batches:
             for part in text_chunks(batch):
                 texts = [t or "" for t in part.column("text").to_pylist()]
@@ -75,13 +81,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
                     words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
                     if len(known) > REMEMBERED_WORDS:
                         known.clear()
-                    new = list({w for own in words for w in own if w not in known})
-                    known.update(zip(new, pack(tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-                    packed = [b"".join([known[w] for w in own]) + end for own in words]
+                    _learn(set().union(*words).difference(known), known, pack)
+                    packed = [b"".join(map(known.__getitem__, own)) + end for own in words]
                 else:
-                    packed = [ids + end for ids in pack(tokenizer.encode_batch_fast(texts, add_special_tokens=False))]
+                    packed = [ids + end for ids in pack(texts)]
+                sizes = [len(p) // kind.itemsize for p in packed]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary())],
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
                     names=["doc_id", "n_tokens", "ids"],
                 )
 
@@ -90,6 +96,25 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
     )
 
 
+def _learn(words: set[str], known: dict[str, bytes], pack) -> None:
+    """Adds ``words`` to ``known``.  Those that differ in case or in a last full stop or
+    comma share one call of the tokenizer."""
+    bare = {}
+    for word in words:
+        stem = word[:-1] if word[-1:] in (".", ",") and word[:-1].isalpha() else word
+        bare[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
+    new = list({*bare.values(), ".", ","}.difference(known))
+    known.update(zip(new, pack(new)))
+    for word, stem in bare.items():
+        if word not in known:
+            known[word] = known[stem] + known[word[-1]] if len(word) > len(stem) else known[stem]
+
+
+def unpacked(ids: bytes, n_tokens: int) -> np.ndarray:
+    """Packed ids as integers, whatever their width."""
+    return np.frombuffer(ids, f"<u{memoryview(ids).nbytes // n_tokens}")
+
+
 # --- The code -----------------------------------------------------------------
 
 
@@ -187,15 +212,15 @@ def write_token_files(tokens: DataFrame, folder: str | None = None) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for packed in batch.column("ids"):
-                own = np.bincount(np.frombuffer(packed.as_buffer(), np.uint32))
+            for packed, size in zip(batch.column("ids"), batch.column("n_tokens").to_pylist()):
+                own = np.bincount(unpacked(packed.as_buffer(), size))
                 if len(own) > len(total):
                     total = np.pad(total, (0, len(own) - len(total)))
                 total[: len(own)] += own
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
-    counted = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counted = tokens.select("n_tokens", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 0, np.int64)
     counts[counted["id"]] = counted["n"]
     lengths = code_lengths(counts)
@@ -207,7 +232,7 @@ def write_token_files(tokens: DataFrame, folder: str | None = None) -> DataFrame
         docs, sizes, held, waiting = [], [], [], 0
 
         def block() -> None:
-            ids = np.concatenate([np.frombuffer(h, np.uint32) for h in held])
+            ids = np.concatenate([unpacked(h, n) for h, n in zip(held, sizes)])
             words, offsets = pack_codes(ids, codes, lengths)
             start = stream.tell()
             for part in ([len(docs), len(ids), len(words)], docs, sizes, offsets):
