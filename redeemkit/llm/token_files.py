@@ -212,11 +212,11 @@ def write_token_files(tokens: DataFrame, folder: str | None = None) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for packed, size in zip(batch.column("ids"), batch.column("n_tokens").to_pylist()):
-                own = np.bincount(unpacked(packed.as_buffer(), size))
-                if len(own) > len(total):
-                    total = np.pad(total, (0, len(own) - len(total)))
-                total[: len(own)] += own
+            packed = [unpacked(p, n) for p, n in zip(batch.column("ids").to_pylist(), batch.column("n_tokens").to_pylist())]
+            own = np.bincount(np.concatenate(packed)) if packed else total[:0]
+            if len(own) > len(total):
+                total = np.pad(total, (0, len(own) - len(total)))
+            total[: len(own)] += own
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
