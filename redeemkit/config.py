@@ -18,10 +18,6 @@ from pyspark.sql import SparkSession
 # checked, never assumed.
 BROADCAST_ROWS_CONF = "spark.redeemkit.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
-# Largest output, in rows, written as one file through one task; larger
-# outputs are written as parallel part files.
-SINGLE_FILE_ROWS_CONF = "spark.redeemkit.singleFileMaxRows"
-DEFAULT_SINGLE_FILE_ROWS = 5_000_000
 # Optional root for job outputs; defaults to a folder under the checkpoint dir.
 OUTPUT_DIR_CONF = "spark.redeemkit.outputDir"
 
@@ -43,12 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Makes ``DataFrame.checkpoint`` write under the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
-
-
 def job_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark) + "/redeemkit"
@@ -58,7 +48,3 @@ def job_output_dir(spark: SparkSession, job: str) -> str:
 
 def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def single_file_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(SINGLE_FILE_ROWS_CONF, str(DEFAULT_SINGLE_FILE_ROWS)))

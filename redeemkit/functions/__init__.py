@@ -1,30 +1 @@
 """Column expressions shared by every operator; all run inside the JVM."""
-
-from redeemkit.functions.missing import (
-    MISSING_TOKEN,
-    bought,
-    has_coupon,
-    is_present,
-    normalize_missing,
-    normalized,
-    redeemed,
-    zero_fill,
-)
-from redeemkit.functions.lines import clean_line, csv_line, split_fields
-from redeemkit.functions.split import holdout_bucket, holdout_key
-
-__all__ = [
-    "MISSING_TOKEN",
-    "bought",
-    "has_coupon",
-    "is_present",
-    "normalize_missing",
-    "normalized",
-    "redeemed",
-    "zero_fill",
-    "clean_line",
-    "csv_line",
-    "split_fields",
-    "holdout_bucket",
-    "holdout_key",
-]

@@ -15,7 +15,7 @@ from redeemkit.schemas import (
     USER_COUNTS,
 )
 from redeemkit.sources.files import write_merchant_table, write_user_table
-from redeemkit.sources.staging import materialize
+from redeemkit.sources.staging import materialize, stored_versions
 from redeemkit.sources.tables import (
     read_coupon_requests,
     read_landed_lines,
@@ -88,20 +88,12 @@ def prior_count_scoring_table(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def _upsert(spark, stored_path, stored, batch, key, columns) -> DataFrame:
-    """Stores ``stored`` at ``stored_path``, merges ``batch`` into it and
-    replaces the stored table with the result.
-
-    The merged table is written to a staging folder first, so the stored
-    table is never read and overwritten by the same job.
-    """
-    stored.write.mode("errorifexists").parquet(stored_path)
-    merged = materialize(
-        features.merge_counts(spark.read.parquet(stored_path), batch, key, columns),
-        f"{key}-merge",
-    )
-    merged.write.mode("overwrite").parquet(stored_path)
-    return spark.read.parquet(stored_path)
+def _upsert(spark, folder, first, batch, key, columns) -> DataFrame:
+    """Merges ``batch`` into the latest version of the table in ``folder`` (into
+    ``first`` if there is none yet) and stores the result as the next version."""
+    latest, new = stored_versions(spark, folder)
+    stored = spark.read.parquet(latest) if latest else first
+    return materialize(features.merge_counts(stored, batch, key, columns), path=new)
 
 
 def user_features_upsert(
@@ -109,8 +101,9 @@ def user_features_upsert(
 ) -> DataFrame:
     """Adds this period's per-user counts to the stored user table, inserting new users.
 
-    The stored table starts as the earlier period's count files (summed per
-    id).  Running it twice with the same batch counts the batch twice.
+    The stored table in ``output_dir`` starts as the earlier period's count files
+    (summed per id) and gains a version with every run.  Running the job twice with
+    the same batch counts the batch twice.
     """
     out = output_dir or job_output_dir(spark, "user_upsert")
     lines = read_landed_lines(spark, tables_dir)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from redeemkit.config import job_output_dir
 from redeemkit.schemas import (
@@ -14,28 +13,19 @@ from redeemkit.schemas import (
     USER_COUNT_FILES,
 )
 from redeemkit.sources import landed
+from redeemkit.sources.staging import materialize
 from redeemkit.sources.tables import read_landed_lines
 
 
 def ingest_kind(lines: DataFrame, kind, out: str, with_date: bool = False) -> DataFrame:
     """Writes one folder's accepted rows to ``{out}/records`` and its rejected
-    lines to ``{out}/quarantine``; returns the written records.
-
-    The folder's lines are kept (memory, then disk) for the two writes, so
-    the landed table is scanned once.
-    """
-    spark = lines.sparkSession
-    mine = landed.lines_of(lines, kind).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = landed.parse_records(mine, kind)
-        if with_date:
-            records = records.withColumn("date", F.lit(None).cast("string"))
-        records.write.mode("errorifexists").parquet(f"{out}/records")
-        quarantine = landed.rejected_lines(mine, [kind])
-        quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    finally:
-        mine.unpersist()
-    return spark.read.parquet(f"{out}/records")
+    lines to ``{out}/quarantine``; returns the written records."""
+    records = landed.reload_counts(lines, kind) if kind.count_columns else landed.parse_records(lines, kind)
+    if with_date:
+        records = records.withColumn("date", F.lit(None).cast("string"))
+    written = materialize(records, path=f"{out}/records")
+    materialize(landed.rejected_lines(landed.lines_of(lines, kind), [kind]), path=f"{out}/quarantine")
+    return written
 
 
 def offline_log_ingest(
@@ -58,14 +48,22 @@ def request_file_ingest(
     return ingest_kind(read_landed_lines(spark, tables_dir), REQUEST_FILES, out, with_date=True)
 
 
-def user_count_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reloads per-user count files; an empty count is 0, a bad one fails the job."""
-    return landed.reload_counts(read_landed_lines(spark, tables_dir), USER_COUNT_FILES)
+def user_count_reload(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Reloads per-user count files; an empty count is 0, a bad one fails the job.
+    Lines with another field count go to the quarantine."""
+    out = output_dir or job_output_dir(spark, "user_counts")
+    return ingest_kind(read_landed_lines(spark, tables_dir), USER_COUNT_FILES, out)
 
 
-def merchant_count_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reloads per-merchant count files; ``m,5,,`` is kept as (5, 0, 0)."""
-    return landed.reload_counts(read_landed_lines(spark, tables_dir), MERCHANT_COUNT_FILES)
+def merchant_count_reload(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Reloads per-merchant count files; ``m,5,,`` is kept as (5, 0, 0).
+    Lines with another field count go to the quarantine."""
+    out = output_dir or job_output_dir(spark, "merchant_counts")
+    return ingest_kind(read_landed_lines(spark, tables_dir), MERCHANT_COUNT_FILES, out)
 
 
 def rejected_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,59 +1 @@
 """Readers and writers: the Parquet tables, landed CSV lines and CSV outputs."""
-
-from redeemkit.sources.files import (
-    read_csv_records,
-    read_feature_table,
-    read_offline_log,
-    read_online_log,
-    read_sample_files,
-    read_scoring_requests,
-    text_lines,
-    write_csv_lines,
-    write_merchant_table,
-    write_samples,
-    write_submission,
-    write_user_table,
-)
-from redeemkit.sources.landed import (
-    classify_lines,
-    file_audit,
-    parse_offline_lines,
-    parse_records,
-    parse_request_lines,
-    rejected_lines,
-    reload_counts,
-)
-from redeemkit.sources.tables import (
-    read_coupon_requests,
-    read_landed_lines,
-    read_offline_records,
-    read_online_records,
-    read_table,
-)
-
-__all__ = [
-    "read_csv_records",
-    "read_feature_table",
-    "read_offline_log",
-    "read_online_log",
-    "read_sample_files",
-    "read_scoring_requests",
-    "text_lines",
-    "write_csv_lines",
-    "write_merchant_table",
-    "write_samples",
-    "write_submission",
-    "write_user_table",
-    "classify_lines",
-    "file_audit",
-    "parse_offline_lines",
-    "parse_records",
-    "parse_request_lines",
-    "rejected_lines",
-    "reload_counts",
-    "read_coupon_requests",
-    "read_landed_lines",
-    "read_offline_records",
-    "read_online_records",
-    "read_table",
-]

@@ -4,11 +4,9 @@ Files are written as text lines built inside the JVM (``concat_ws``), so the
 format is exactly "fields joined by commas, missing as ``null``" with no
 quoting - the format the downstream readers parse.
 
-Consumers want one file per output.  That funnels the write through one
-task, so it is done only for outputs within ``spark.redeemkit.singleFileMaxRows``
-rows (counted first; the upstream work stays parallel).  Larger outputs are
-written as parallel part files in the same folder, which every reader of
-the folder handles the same way.
+Consumers want one ``.csv`` file per output, so the last step of a write is one
+task, whatever the size: rows stream through it, and the work before it stays
+parallel.  ``single_file=False`` writes parallel part files instead.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redeemkit.config import single_file_rows
 from redeemkit.functions.lines import csv_line
 from redeemkit.functions.missing import MISSING_TOKEN
 from redeemkit.sources.landed import parse_records, reload_counts
@@ -45,12 +42,27 @@ def write_csv_lines(
     single_file: bool = True,
     mode: str = "errorifexists",
     missing: str = MISSING_TOKEN,
+    header: bool = False,
 ) -> None:
-    """Writes ``columns`` of ``df`` as headerless comma-separated lines."""
+    """Writes ``columns`` of ``df`` as comma-separated lines in ``.csv`` files.
+
+    ``header`` puts the column names first; that needs a single file.
+    """
+    if header and not single_file:
+        raise ValueError("a header needs a single file")
+    spark = df.sparkSession
     out = df.select(csv_line(columns, missing).alias("value"))
-    if single_file and df.count() <= single_file_rows(df.sparkSession):
+    if single_file:
         out = out.repartition(1)
+    if header:
+        names = spark.createDataFrame([(",".join(columns),)], "value string").coalesce(1)
+        out = names.union(out).coalesce(1)
     out.write.mode(mode).option("compression", "none").text(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for part in files.globStatus(hadoop_path(path, "part-*.txt")):
+        name = part.getPath().getName().removesuffix(".txt")
+        files.rename(part.getPath(), hadoop_path(path, f"{name}.csv"))
 
 
 def write_samples(df: DataFrame, path: str, **kwargs) -> None:
@@ -128,10 +140,12 @@ def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_records(spark, path, OFFLINE_FILES).select(*OFFLINE_COLUMNS)
 
 
-def read_feature_table(spark: SparkSession, path: str, entity: str) -> DataFrame:
+def read_feature_table(spark: SparkSession, path: str, entity: str, header: bool = False) -> DataFrame:
     """A user or merchant count table written by ``write_user_table`` or
     ``write_merchant_table`` (or delivered in that form): an empty count is 0
     and a row with trailing empty fields is kept; a count that is not an
-    integer fails the job."""
+    integer fails the job.  ``header`` skips a line with the column names."""
     kind = {"user": USER_COUNT_FILES, "merchant": MERCHANT_COUNT_FILES}[entity]
+    if header:
+        kind = replace(kind, header=",".join(kind.columns))
     return read_csv_records(spark, path, kind)

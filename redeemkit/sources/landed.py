@@ -111,27 +111,22 @@ def reload_counts(lines: DataFrame, kind: LandedKind) -> DataFrame:
     """Count file lines with the right field count, as integers.
 
     An empty count is 0.  A count that is not a base-10 non-negative integer
-    fails the whole job (``raise_error``), so no partial table is written.
+    fails the whole job, so no partial table is written.  The check is part of
+    the row filter, so it holds whichever columns are read.
     """
+    bad = F.concat(
+        F.lit("a count is not an integer in "), F.col("file_name"), F.lit(": "), F.col("line")
+    )
     c = classify_lines(lines_of(lines, kind), [kind]).where(
-        F.col("outcome").isin(ACCEPTED, BAD_COUNT)
+        F.when(F.col("outcome") == BAD_COUNT, F.raise_error(bad).cast("boolean")).otherwise(
+            F.col("outcome") == ACCEPTED
+        )
     )
     key = kind.columns[0]
-    counts = []
-    for i, name in enumerate(kind.count_columns, start=1):
-        f = F.col("fields")[i]
-        message = F.concat(
-            F.lit(f"{name} is not an integer in "),
-            F.col("file_name"),
-            F.lit(" line "),
-            F.col("line_no").cast("string"),
-        )
-        counts.append(
-            F.when(f == "", F.lit(0).cast("bigint"))
-            .when(f.rlike(DIGITS), f.cast("bigint"))
-            .otherwise(F.raise_error(message).cast("bigint"))
-            .alias(name)
-        )
+    counts = [
+        F.when(F.col("fields")[i] == "", F.lit(0)).otherwise(F.col("fields")[i]).cast("bigint").alias(name)
+        for i, name in enumerate(kind.count_columns, start=1)
+    ]
     typed = c.select("file_name", "line_no", F.col("fields")[0].alias(key), *counts)
     return typed.select("file_name", "line_no", normalized(key), *kind.count_columns)
 

@@ -36,6 +36,20 @@ def materialize(
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
+def stored_versions(spark, folder: str) -> tuple[str | None, str]:
+    """Paths of a stored table's latest complete version, if any, and of the next one.
+
+    Spark marks a version complete at the end of its write, so a write that fails
+    leaves the earlier versions in force.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version-*")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = {int(f.getPath().getName().split("-")[1]): f.getPath() for f in files.globStatus(path) or []}
+    done = [n for n, p in found.items() if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    latest = f"{folder}/version-{max(done)}" if done else None
+    return latest, f"{folder}/version-{max(found, default=0) + 1}"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spreads a small or unsplittable input over every core.
 

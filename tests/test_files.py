@@ -135,17 +135,25 @@ def test_csv_readers_round_trip(spark, small, scratch_dir):
     assert req["date"] is None and req["date_received"] == "20160701"
 
 
-def test_large_outputs_are_written_in_parallel_parts(spark, small, scratch_dir):
-    from redeemkit.config import SINGLE_FILE_ROWS_CONF
-
-    spark.conf.set(SINGLE_FILE_ROWS_CONF, "10")
-    try:
-        log = read_offline_records(spark, small).repartition(4)
-        write_samples(log, f"{scratch_dir}/parts")
-    finally:
-        spark.conf.unset(SINGLE_FILE_ROWS_CONF)
-    assert len(part_files(f"{scratch_dir}/parts")) == 4
-    assert read_sample_files(spark, f"{scratch_dir}/parts").count() > 0
+def test_each_delivery_is_one_csv_file(spark, small, scratch_dir):
+    log = read_offline_records(spark, small).repartition(4)
+    write_samples(log, f"{scratch_dir}/one")
+    write_samples(log, f"{scratch_dir}/parts", single_file=False)
+    write_samples(log, f"{scratch_dir}/headed", header=True)
+    for folder, files in (("one", 1), ("parts", 4), ("headed", 1)):
+        assert len(glob.glob(f"{scratch_dir}/{folder}/*.csv")) == len(part_files(f"{scratch_dir}/{folder}")) == files
+        assert read_sample_files(spark, f"{scratch_dir}/{folder}").count() == log.count()
+    (headed,) = glob.glob(f"{scratch_dir}/headed/*.csv")
+    with open(headed) as lines:
+        assert next(lines) == "user_id,merchant_id,coupon_id,discount_rate,distance,date_received,date\n"
+
+
+def test_count_file_with_header(spark, scratch_dir):
+    from redeemkit.sources.files import write_user_table
+
+    users = spark.createDataFrame([("u1", 2, 3)], "user_id string, user_redemptions long, user_purchases long")
+    write_user_table(users, f"{scratch_dir}/users", header=True)
+    assert spark_rows(read_feature_table(spark, f"{scratch_dir}/users", "user", header=True)) == [("u1", 2, 3)]
 
 
 def test_spread_only_repartitions_small_inputs(spark, small):
