@@ -149,7 +149,7 @@ def test_each_delivery_is_one_csv_file(spark, small, scratch_dir):
 
 
 def test_count_file_with_header(spark, scratch_dir):
-    from redeemkit.sources.files import write_user_table
+    from redeemkit.sources.files import read_feature_table, write_user_table
 
     users = spark.createDataFrame([("u1", 2, 3)], "user_id string, user_redemptions long, user_purchases long")
     write_user_table(users, f"{scratch_dir}/users", header=True)
