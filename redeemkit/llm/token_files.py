@@ -55,6 +55,16 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@functools.lru_cache(maxsize=2)
+def _plain_tokenizer(path: str):
+    """The tokenizer for words of a-z alone, in which there is nothing to normalise."""
+    from tokenizers import Tokenizer, normalizers
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.normalizer = normalizers.Sequence([])
+    return tokenizer
+
+
 @functools.lru_cache(maxsize=2)
 def _remembered(path: str) -> dict[str, bytes]:
     """Token ids by stretch of text; lives as long as the Python process of a task."""
@@ -72,7 +82,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _tokenizer(tokenizer_path), _remembered(tokenizer_path)
-        pack = lambda texts: [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def pack(texts: list[str], by=tokenizer) -> list[bytes]:
+            return [np.array(e.ids, kind).tobytes() for e in by.encode_batch_fast(texts, add_special_tokens=False)]
+
         end = np.array(end_id, kind).tobytes()
         for batch in batches:
             for part in text_chunks(batch):
@@ -81,7 +94,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
                     words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
                     if len(known) > REMEMBERED_WORDS:
                         known.clear()
-                    _learn(set().union(*words).difference(known), known, pack)
+                    _learn(set().union(*words).difference(known), known, pack, _plain_tokenizer(tokenizer_path))
                     packed = [b"".join(map(known.__getitem__, own)) + end for own in words]
                 else:
                     packed = [ids + end for ids in pack(texts)]
@@ -96,7 +109,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
     )
 
 
-def _learn(words: set[str], known: dict[str, bytes], pack) -> None:
+def _learn(words: set[str], known: dict[str, bytes], pack, plain) -> None:
     """Adds ``words`` to ``known``.  Those that differ in case or in a last full stop or
     comma share one call of the tokenizer."""
     bare = {}
@@ -104,7 +117,9 @@ def _learn(words: set[str], known: dict[str, bytes], pack) -> None:
         stem = word[:-1] if word[-1:] in (".", ",") and word[:-1].isalpha() else word
         bare[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
     new = list({*bare.values(), ".", ","}.difference(known))
-    known.update(zip(new, pack(new)))
+    simple = [w for w in new if w.isascii() and w.isalpha()]
+    other = [w for w in new if not (w.isascii() and w.isalpha())]
+    known.update(zip(simple + other, pack(simple, plain) + pack(other)))
     for word, stem in bare.items():
         if word not in known:
             known[word] = known[stem] + known[word[-1]] if len(word) > len(stem) else known[stem]
