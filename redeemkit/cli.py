@@ -36,6 +36,8 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding {table}.parquet")
     parser.add_argument("--output", help="write the job's result here as Parquet")
+    parser.add_argument("--job-folder", help="folder for the files, tables and checkpoints that the job itself "
+                        "keeps; give the same one again to resume a stream or add to a stored table")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -45,8 +47,11 @@ def main(argv=None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir:
         parser.error(f"unknown job or missing tables_dir: {args.job}")
+    kept = {"output_dir": args.job_folder} if args.job_folder else {}
+    if kept and "output_dir" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} keeps no files of its own")
     spark = SparkSession.builder.appName(f"redeemkit {args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables_dir)
+    result = registry[args.job](spark, args.tables_dir, **kept)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

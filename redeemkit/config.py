@@ -13,11 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest per-key count table that a join may broadcast, in rows.  The
-# table is materialised and counted before the decision, so the bound is
-# checked, never assumed.
-BROADCAST_ROWS_CONF = "spark.redeemkit.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+# Largest table that a join may broadcast, in bytes of its values.  The table is
+# stored and measured before the decision, so the bound is checked, never assumed.
+BROADCAST_BYTES_CONF = "spark.redeemkit.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 # Optional root for job outputs; defaults to a folder under the checkpoint dir.
 OUTPUT_DIR_CONF = "spark.redeemkit.outputDir"
 
@@ -46,5 +45,5 @@ def job_output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))

@@ -40,12 +40,23 @@ def split_fields(text: Column, strip_trailing_commas: bool) -> Column:
     return F.split(text, ",", -1)
 
 
-def csv_line(columns: Iterable[str], missing: str = MISSING_TOKEN) -> Column:
+# A field with one of these, or with nothing in it, is only safe in quotes.
+_NEEDS_QUOTES = '[",\\r\\n]|\\A\\s|\\s\\z|\\A\\z'
+
+
+def quoted_field(text: Column) -> Column:
+    """``text`` as a CSV field that any CSV reader gets back unchanged."""
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(_NEEDS_QUOTES), in_quotes).otherwise(text)
+
+
+def csv_line(columns: Iterable[str], missing: str = MISSING_TOKEN, quoted: bool = False) -> Column:
     """Joins ``columns`` with commas, writing SQL NULL as ``missing``.
 
-    No quoting: a value holding a comma or line break is written as is, the
-    way the downstream readers expect.
+    Unless ``quoted``, a value holding a comma or line break is written as is, the
+    way the downstream readers of headerless files expect.
     """
+    field = quoted_field if quoted else lambda text: text
     return F.concat_ws(
-        ",", *[F.coalesce(F.col(c).cast("string"), F.lit(missing)) for c in columns]
+        ",", *[F.coalesce(field(F.col(c).cast("string")), F.lit(missing)) for c in columns]
     )

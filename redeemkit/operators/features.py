@@ -23,15 +23,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from redeemkit.config import broadcast_rows
-from redeemkit.functions.missing import bought, has_coupon, normalized, redeemed
+from redeemkit.config import broadcast_bytes
+from redeemkit.functions.missing import bought, has_coupon, is_present, normalized, redeemed
 from redeemkit.schemas import (
     FEATURE_COLUMNS,
     MERCHANT_COUNT_FILES,
     MERCHANT_COUNTS,
+    OFFLINE_FILES,
     RECEIPT_KEYS,
     USER_COUNT_FILES,
     USER_COUNTS,
@@ -132,59 +133,55 @@ def prepare_counts(
     counts: DataFrame,
     key: str,
     columns: Sequence[str],
-    max_broadcast_rows: int | None = None,
+    max_broadcast_bytes: int | None = None,
 ) -> PreparedCounts:
-    """Gets a per-key count table ready to be joined onto large tables.
+    """Gets a stored per-key count table ready to be joined onto large tables.
 
-    The table (missing keys dropped: they match nothing) is written to the
-    shared folder unless it already is stored data, and its row count read
-    from the file footers.  Within ``max_broadcast_rows`` it is broadcast, so
-    the large side is never shuffled; beyond it ``join_counts`` uses a
-    shuffle join that splits hot keys.
+    Missing keys are dropped: they match nothing.  The table is read once for its
+    size.  Within ``max_broadcast_bytes`` it is broadcast, so the large side is never
+    shuffled; beyond it ``join_counts`` uses a shuffle join that splits hot keys.
+    Store a computed table first (see ``materialize``), or it is computed twice.
     """
-    spark = counts.sparkSession
-    limit = broadcast_rows(spark) if max_broadcast_rows is None else max_broadcast_rows
+    limit = broadcast_bytes(counts.sparkSession) if max_broadcast_bytes is None else max_broadcast_bytes
     right = counts.where(F.col(key).isNotNull()).select(key, *columns)
-    if not _reads_files_only(right):
-        right = materialize(right, f"{key}-counts")
-    return PreparedCounts(right, key, tuple(columns), right.count() <= limit)
+    per_row = F.octet_length(key) + F.lit(8 * (len(columns) + 2))
+    size = right.agg(F.coalesce(F.sum(per_row), F.lit(0))).first()[0]
+    return PreparedCounts(right, key, tuple(columns), size <= limit)
 
 
-# Plan nodes whose result is worth writing once before it is counted and joined.
-_COMPUTED_NODES = ("Aggregate", "Join", "Window", "Generate", "Expand", "Union", "Sort")
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE) -> dict[str, list]:
+    """Per column of ``keys``, the values that may hold at least ``share`` of ``rows``.
 
+    They come from Spark's frequent-items sketch over a sample of these columns (one
+    pass for all of them, memory bounded by 1 / share).  It can return a few values
+    below the share, never more than 1 / share of them."""
+    sampled = rows.select(*keys).sample(fraction=HOT_KEY_SAMPLE, seed=42)
+    found = sampled.stat.freqItems(list(keys), support=share).first()
+    return {key: sorted(v for v in values or [] if v is not None) for key, values in zip(keys, found)}
 
-def _reads_files_only(df: DataFrame) -> bool:
-    """True when ``df`` only filters and projects stored data, so it is
-    already materialised and counting it is cheap."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return not any(node in plan for node in _COMPUTED_NODES)
 
-
-def hot_keys(rows: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys that may hold at least ``share`` of ``rows``, from Spark's
-    frequent-items sketch over a sample of the key column (one pass, memory
-    bounded by 1 / share).  It can return a few keys below the share, never
-    more than 1 / share of them."""
-    sampled = rows.select(key).where(F.col(key).isNotNull()).sample(
-        fraction=HOT_KEY_SAMPLE, seed=42
-    )
-    found = sampled.stat.freqItems([key], support=share).first()
-    return sorted(v for v in (found[0] if found else []) if v is not None)
+def join_all_counts(rows: DataFrame, sides: Sequence[PreparedCounts]) -> DataFrame:
+    """Joins several count tables.  Hot keys are looked for once, before any join."""
+    shuffled = [side.key for side in sides if not side.broadcast]
+    hot = hot_keys(rows, shuffled) if shuffled else {}
+    for side in sides:
+        rows = join_counts(rows, side, hot.get(side.key))
+    return rows
 
 
-def join_counts(rows: DataFrame, prepared: PreparedCounts) -> DataFrame:
+def join_counts(rows: DataFrame, prepared: PreparedCounts, hot: list | None = None) -> DataFrame:
     """Left join keeping every row; a missing or absent key gets 0 counts.
 
     A broadcast table joins map-side.  Otherwise the hot keys' counts are
     broadcast and joined map-side, and the shuffle join sees hot and missing
     keys under a salted key that matches nothing, so such rows spread over
-    all reducers by their input partition instead of piling onto one.
+    all reducers by their input partition instead of piling onto one.  ``hot``
+    names the hot keys; by default they are looked for in ``rows``.
     """
     key, columns, table = prepared.key, list(prepared.columns), prepared.table
     if prepared.broadcast:
-        return rows.join(F.broadcast(table), key, "left").fillna(0, subset=columns)
-    hot = hot_keys(rows, key)
+        return rows.join(F.broadcast(table), key, "left").fillna(0, subset=columns).select(*rows.columns, *columns)
+    hot = hot_keys(rows, [key])[key] if hot is None else hot
     hot_table = table.where(F.col(key).isin(hot)).select(
         key, *[F.col(c).alias(f"_hot_{c}") for c in columns]
     )
@@ -211,10 +208,10 @@ def attach_counts(
     counts: DataFrame,
     key: str,
     columns: Sequence[str],
-    max_broadcast_rows: int | None = None,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Left-joins a per-key count table (one row per key) onto ``rows``."""
-    return join_counts(rows, prepare_counts(counts, key, columns, max_broadcast_rows))
+    """Left-joins a stored per-key count table (one row per key) onto ``rows``."""
+    return join_counts(rows, prepare_counts(counts, key, columns, max_broadcast_bytes))
 
 
 def with_user_features(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -227,6 +224,11 @@ def with_merchant_features(rows: DataFrame, merchants: DataFrame) -> DataFrame:
     return attach_counts(rows, merchants, "merchant_id", MERCHANT_COUNTS)
 
 
+def history_sides(users: DataFrame, merchants: DataFrame) -> list[PreparedCounts]:
+    """Both stored count tables, ready to be joined."""
+    return [prepare_counts(users, "user_id", USER_COUNTS), prepare_counts(merchants, "merchant_id", MERCHANT_COUNTS)]
+
+
 def user_redemptions(log: DataFrame) -> DataFrame:
     return user_features(log).select("user_id", "user_redemptions")
 
@@ -268,8 +270,7 @@ def training_table(
         users = from_log[0] if users is None else users
         merchants = from_log[1] if merchants is None else merchants
     receipts = labelled_receipts(log).select(*RECEIPT_KEYS, "label")
-    out = attach_counts(receipts, users, "user_id", USER_COUNTS)
-    out = attach_counts(out, merchants, "merchant_id", MERCHANT_COUNTS)
+    out = join_all_counts(receipts, history_sides(users, merchants))
     return out.select(*RECEIPT_KEYS, *FEATURE_COLUMNS, "label")
 
 
@@ -282,11 +283,53 @@ def scoring_table(
     file name and line number).
     """
     keyed = requests.select(*keep, *[normalized(c) for c in RECEIPT_KEYS])
-    out = attach_counts(keyed, users, "user_id", USER_COUNTS)
-    out = attach_counts(out, merchants, "merchant_id", MERCHANT_COUNTS)
+    out = join_all_counts(keyed, history_sides(users, merchants))
     return out.select(*keep, *RECEIPT_KEYS, *FEATURE_COLUMNS)
 
 
+# A day is exactly eight digits; days compare as text.
+_DAY = "\\A[0-9]{8}\\z"
+
+
+def _day(column: str):
+    return F.when(F.col(column).rlike(_DAY), F.col(column))
+
+
+def counts_before_each_day(log: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """What was known of each ``key`` before each day on which it received a coupon.
+
+    A receipt is known from the day it was received; a purchase from its own day, or
+    from the receipt's if that is later.  Events are added up per key and day first, so
+    a busy key's running totals are over days, not rows.  The key of the result,
+    ``known``, is the day and the id.
+    """
+    sold_on = _day("date")
+    receipts = log.where(has_coupon() & is_present(key)).select(
+        key, _day("date_received").alias("day"), F.lit(1).alias("coupons"), F.lit(0).alias("redemptions"), F.lit(0).alias("purchases")
+    )
+    sales = log.where(bought() & is_present(key)).select(
+        key, F.when(sold_on.isNotNull(), F.greatest(sold_on, _day("date_received"))).alias("day"),
+        F.lit(0).alias("coupons"), has_coupon().cast("int").alias("redemptions"), F.lit(1).alias("purchases"),
+    )
+    per_day = receipts.unionByName(sales).where(F.col("day").isNotNull()).groupBy(key, "day").agg(
+        *[F.sum(c).alias(c) for c in ("coupons", "redemptions", "purchases")]
+    )
+    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = [F.coalesce(F.sum(c.split("_")[1]).over(earlier), F.lit(0)).alias(c) for c in columns]
+    return per_day.select(F.concat("day", key).alias("known"), "coupons", *known).where("coupons > 0").drop("coupons")
+
+
+def point_in_time_table(log: DataFrame) -> DataFrame:
+    """Training rows whose counts hold what was known on the days before the receipt's
+    own, so no label is among its own features; 0 where the receipt has no valid day."""
+    rows = labelled_receipts(log).select(*RECEIPT_KEYS, "label")
+    for key, columns in (("user_id", USER_COUNTS), ("merchant_id", MERCHANT_COUNTS)):
+        known = materialize(counts_before_each_day(log, key, columns), "known-counts")
+        keyed = rows.withColumn("known", F.concat(_day("date_received"), key))
+        rows = attach_counts(keyed, known, "known", columns).drop("known")
+    return rows.select(*RECEIPT_KEYS, *FEATURE_COLUMNS, "label")
+
+
 def prior_user_counts(lines: DataFrame) -> DataFrame:
     """Per-user counts of an earlier period from landed count files, summed per id."""
     return (
@@ -329,3 +372,48 @@ def merge_counts(
             for c in columns
         ],
     )
+
+
+def monthly_counts(rows: DataFrame) -> DataFrame:
+    """Counts per month, kind and known id of parsed offline lines; a row's month is the
+    folder that its file landed in.  A month without known ids keeps a row without id."""
+    month = F.regexp_extract("file_name", f"\\A{OFFLINE_FILES.prefix}([^/]*)/", 1)
+    ids = F.explode(
+        F.array(
+            F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")),
+            F.struct(F.lit("merchant").alias("kind"), F.col("merchant_id").alias("id")),
+        )
+    )
+    keyed = rows.select(month.alias("month"), "coupon_id", "date", ids.alias("of"))
+    return keyed.groupBy("month", "of").agg(
+        F.when(F.col("of.kind") == "merchant", F.count_if(has_coupon())).alias("coupons"),
+        F.count_if(redeemed()).alias("redemptions"),
+        F.count_if(bought()).alias("purchases"),
+    ).select("month", "of.*", "coupons", "redemptions", "purchases")
+
+
+def one_count_table(users: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Both count tables as one, by kind and id."""
+    of_users = users.selectExpr(
+        "'user' AS kind", "user_id AS id", "CAST(NULL AS bigint) AS coupons",
+        "user_redemptions AS redemptions", "user_purchases AS purchases",
+    )
+    return of_users.unionByName(merchants.selectExpr(
+        "'merchant' AS kind", "merchant_id AS id", "merchant_coupons AS coupons",
+        "merchant_redemptions AS redemptions", "merchant_purchases AS purchases",
+    ))
+
+
+def two_count_tables(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reverse of :func:`one_count_table`."""
+    of = lambda kind, names: counts.where(F.col("kind") == kind).selectExpr(
+        f"id AS {kind}_id", *[f"{c.split('_')[1]} AS {c}" for c in names]
+    )
+    return of("user", USER_COUNTS), of("merchant", MERCHANT_COUNTS)
+
+
+def add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The sums of two tables of :func:`one_count_table`; missing ids are left out."""
+    columns = ("coupons", "redemptions", "purchases")
+    both = stored.select("kind", "id", *columns).unionAll(batch.select("kind", "id", *columns))
+    return both.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(*[F.sum(c).alias(c) for c in columns])

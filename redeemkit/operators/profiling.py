@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from redeemkit.functions.missing import MISSING_TOKEN, has_coupon, normalized, redeemed
-from redeemkit.operators.features import history_counts, join_counts, prepare_counts
+from redeemkit.functions.missing import MISSING_TOKEN, bought, has_coupon, is_present, normalized, redeemed
+from redeemkit.operators.features import history_counts, join_all_counts, prepare_counts
 from redeemkit.schemas import OFFLINE_COLUMNS
 from redeemkit.sources.staging import materialize, spread
 
@@ -22,6 +22,9 @@ WHITE_SPACE = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
+# The online log's action code for a coupon receipt.
+ONLINE_RECEIPT = "2"
+
 
 def activity_counts(log: DataFrame, source: str) -> DataFrame:
     """Rows per merchant and per user of one log, in one scan.
@@ -184,6 +187,79 @@ def redemption_rates_by(log: DataFrame, key: str) -> DataFrame:
     )
 
 
+DISTANCE_BANDS = [str(band) for band in range(11)]
+
+
+def discount_kind_rates(log: DataFrame) -> DataFrame:
+    """Redemption rate by form of discount and distance band.
+
+    A discount is a ``rate`` (0.9: pay this share), ``spend_save`` (20:5: 5 off a
+    spend of 20), ``missing``, or ``junk`` for any other text; a distance is one of
+    the bands 0 to 10, ``missing`` or ``junk``.  Nothing is trimmed.
+    """
+    discount, distance = F.col("discount_rate"), F.col("distance")
+    kind = (
+        F.when(~is_present("discount_rate"), F.lit("missing"))
+        .when(discount.rlike("\\A0\\.[0-9]+\\z"), F.lit("rate"))
+        .when(discount.rlike("\\A[0-9]+:[0-9]+\\z"), F.lit("spend_save"))
+        .otherwise(F.lit("junk"))
+    )
+    band = (
+        F.when(~is_present("distance"), F.lit("missing"))
+        .when(distance.isin(DISTANCE_BANDS), distance)
+        .otherwise(F.lit("junk"))
+    )
+    receipts = log.where(has_coupon())
+    return receipts.groupBy(kind.alias("discount_kind"), band.alias("distance_band")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count_if(redeemed()).alias("redemptions"),
+        (F.count_if(redeemed()).cast("double") / F.count(F.lit(1))).alias("redemption_rate"),
+    )
+
+
+def shopper_segments(log: DataFrame) -> DataFrame:
+    """Per known shopper: receipts, redemptions, purchases without a coupon, and
+    whether they buy with coupons only, at full price only, both ways or not at all."""
+    shoppers = log.where(is_present("user_id")).groupBy("user_id").agg(
+        F.count_if(has_coupon()).alias("receipts"),
+        F.count_if(redeemed()).alias("redemptions"),
+        F.count_if(bought() & ~has_coupon()).alias("plain_purchases"),
+    )
+    with_coupon, without = F.col("redemptions") > 0, F.col("plain_purchases") > 0
+    return shoppers.withColumn(
+        "segment",
+        F.when(with_coupon & without, F.lit("both"))
+        .when(with_coupon, F.lit("coupon_only"))
+        .when(without, F.lit("full_price"))
+        .otherwise(F.lit("no_purchase")),
+    )
+
+
+def channel_overlap(offline: DataFrame, online: DataFrame) -> DataFrame:
+    """Offline redemption rates of the shoppers active in both channels, for those
+    with and those without an online coupon receipt; always these two rows.
+
+    Both logs shrink to one row per shopper before they meet.
+    """
+    offline_side = offline.where(is_present("user_id")).groupBy("user_id").agg(
+        F.count_if(has_coupon()).alias("receipts"), F.count_if(redeemed()).alias("redemptions")
+    )
+    online_side = online.where(is_present("user_id")).groupBy("user_id").agg(
+        (F.count_if(F.col("action") == ONLINE_RECEIPT) > 0).alias("online_receipt")
+    )
+    groups = online.sparkSession.range(2).select((F.col("id") == 1).alias("online_receipt"))
+    totals = offline_side.join(online_side, "user_id").groupBy("online_receipt").agg(
+        F.count(F.lit(1)).alias("shoppers"),
+        F.sum("receipts").alias("receipts"),
+        F.sum("redemptions").alias("redemptions"),
+    )
+    return (
+        groups.join(totals, "online_receipt", "left")
+        .fillna(0, subset=["shoppers", "receipts", "redemptions"])
+        .withColumn("redemption_rate", F.try_divide(F.col("redemptions").cast("double"), F.col("receipts")))
+    )
+
+
 def channel_activity(offline: DataFrame, online: DataFrame) -> DataFrame:
     """Per known shopper: rows offline beside rows online, 0 where absent."""
 
@@ -218,7 +294,7 @@ def cold_start_summary(requests: DataFrame, log: DataFrame) -> DataFrame:
         ["merchant_seen"],
     )
     keyed = requests.select(normalized("user_id"), normalized("merchant_id"))
-    flagged = join_counts(join_counts(keyed, seen_users), seen_merchants)
+    flagged = join_all_counts(keyed, [seen_users, seen_merchants])
     unseen_user = F.col("user_seen") == 0
     unseen_merchant = F.col("merchant_seen") == 0
     return flagged.agg(

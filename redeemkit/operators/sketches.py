@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from redeemkit.functions.missing import is_present, normalized
 
 
-def approx_distinct_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct known users by HyperLogLog++, one pass; ``rsd`` is the relative error."""
+def approx_distinct_users(log: DataFrame, bits: int = 14) -> DataFrame:
+    """Distinct known users by a HyperLogLog sketch of ``2 ** bits`` registers (relative
+    error about 1% at 14), in one pass."""
     return log.where(is_present("user_id")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).cast("double").alias("distinct_users")
     )
 
 

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit.config import job_output_dir
+from redeemkit.operators.deliveries import merge_deliveries
 from redeemkit.schemas import (
     MERCHANT_COUNT_FILES,
+    OFFLINE_COLUMNS,
     OFFLINE_FILES,
     REQUEST_FILES,
     USER_COUNT_FILES,
 )
 from redeemkit.sources import landed
 from redeemkit.sources.staging import materialize
-from redeemkit.sources.tables import read_landed_lines
+from redeemkit.sources.tables import read_landed_lines, read_receipt_deliveries
 
 
 def ingest_kind(lines: DataFrame, kind, out: str, with_date: bool = False) -> DataFrame:
@@ -74,3 +76,17 @@ def rejected_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines by outcome, and whether another file is an exact copy."""
     return landed.file_audit(read_landed_lines(spark, tables_dir))
+
+
+def receipt_delivery_merge(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merges delivered receipt revisions into a log that holds each receipt once.
+
+    The log is written as the table ``offline_records`` of ``output_dir``, where the
+    other jobs can read it.
+    """
+    out = output_dir or job_output_dir(spark, "receipt_merge")
+    merged = materialize(merge_deliveries(read_receipt_deliveries(spark, tables_dir)), path=f"{out}/receipts.parquet")
+    merged.select(*OFFLINE_COLUMNS).write.parquet(f"{out}/offline_records.parquet")
+    return merged

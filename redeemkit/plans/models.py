@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from redeemkit.config import job_output_dir
 from redeemkit.functions.missing import normalize_missing
-from redeemkit.operators import features, forest, metrics
+from redeemkit.operators import deliveries, features, forest, metrics
 from redeemkit.operators.segments import labelled_receipts
 from redeemkit.schemas import (
     FEATURE_COLUMNS,
@@ -27,9 +27,12 @@ from redeemkit.sources.tables import (
     read_coupon_requests,
     read_landed_lines,
     read_offline_records,
+    read_receipt_deliveries,
 )
 from redeemkit.plans.ingest import ingest_kind
 
+SCORED_MODELS = ("classifier", "regressor", "fixed_score")
+
 
 def _split_training_rows(spark, tables_dir, history=None) -> DataFrame:
     log = read_offline_records(spark, tables_dir)
@@ -146,7 +149,7 @@ def regressor_submission_job(
 def _fixed_score_rows(spark, tables_dir) -> DataFrame:
     log = read_offline_records(spark, tables_dir)
     receipts = labelled_receipts(log).select("user_id", "label")
-    rows = features.attach_counts(receipts, features.user_features(log), "user_id", USER_COUNTS)
+    rows = features.attach_counts(receipts, materialize(features.user_features(log), "user-counts"), "user_id", USER_COUNTS)
     return metrics.with_fixed_score(rows, "score")
 
 
@@ -174,7 +177,7 @@ def fixed_score_submission(
         *[c for c in RECEIPT_KEYS if c != "merchant_id"]
     )
     keyed = normalize_missing(requests)
-    rows = features.attach_counts(keyed, features.user_features(log), "user_id", USER_COUNTS)
+    rows = features.attach_counts(keyed, materialize(features.user_features(log), "user-counts"), "user_id", USER_COUNTS)
     scored = metrics.with_fixed_score(rows, "prob")
     result = materialize(metrics.submission_rows(scored), path=f"{out}/submission.parquet")
     write_submission(result, f"{out}/submission")
@@ -207,3 +210,25 @@ def landed_to_submission(
     write_submission(result, f"{out}/submission")
     return result
 
+
+def submission_outcome_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compares the scores of both forests and the fixed score with what became of the
+    requested coupons.
+
+    The forests learn from the offline log alone; the outcomes come from receipts
+    delivered later.  One row per model, also when there are no requests.
+    """
+    log = read_offline_records(spark, tables_dir)
+    history = features.history_counts(log)
+    classifier, _ = holdout_classifier(spark, tables_dir, history)
+    regressor, _ = fitted_regressor(spark, log, *history)
+    rows = metrics.with_fixed_score(_scoring_rows(spark, tables_dir, history), "fixed_score")
+    rows = forest.propensity(regressor, forest.majority_class(classifier, rows, "classifier"), "regressor")
+    receipts = deliveries.merge_deliveries(read_receipt_deliveries(spark, tables_dir))
+    scores = materialize(
+        deliveries.with_outcome(rows, receipts).select("outcome", *SCORED_MODELS), "scored-requests"
+    ).unpivot("outcome", list(SCORED_MODELS), "model", "prob")
+    models = spark.createDataFrame([(m,) for m in SCORED_MODELS], "model string")
+    return models.join(metrics.outcome_metrics(scores), "model", "left").fillna(
+        0, subset=["requests", "matched", "redeemed", "accurate"]
+    )

@@ -85,7 +85,7 @@ def request_cold_start_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct known users by HyperLogLog++ (1% relative standard deviation)."""
+    """Distinct known users by a HyperLogLog sketch (about 1% off)."""
     return sketches.approx_distinct_users(read_offline_records(spark, tables_dir))
 
 
@@ -104,3 +104,20 @@ def redemption_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant: redemptions by delay from receipt (before receipt, same
     day, within 15 days, later, undated) and the median delay in days."""
     return profiling.redemption_delays(read_offline_records(spark, tables_dir))
+
+
+def discount_kind_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redemption rate by form of discount and distance band, junk texts apart."""
+    return profiling.discount_kind_rates(read_offline_records(spark, tables_dir))
+
+
+def coupon_sensitive_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers sorted by whether they buy with coupons, without, both ways or not at all."""
+    return profiling.shopper_segments(read_offline_records(spark, tables_dir))
+
+
+def online_offline_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offline redemption rate of two-channel shoppers with and without online coupons."""
+    return profiling.channel_overlap(
+        read_offline_records(spark, tables_dir), read_online_records(spark, tables_dir)
+    )

@@ -33,6 +33,12 @@ MERCHANT_COUNTS = ("merchant_coupons", "merchant_redemptions", "merchant_purchas
 # Model input order: slot 0 to slot 4 of every feature vector.
 FEATURE_COLUMNS = USER_COUNTS + MERCHANT_COUNTS
 
+# Column names in count files with a header line, in the order of the counts above.
+USER_FILE_HEADER = ("user_id", "FUser1", "FUser2")
+MERCHANT_FILE_HEADER = ("merchant_id", "FMer1", "FMer2", "FMer3")
+# Users' and merchants' counts in one table; users have no coupons count.
+COUNT_TABLE = "kind string, id string, coupons bigint, redemptions bigint, purchases bigint"
+
 # Keys carried by training and scoring rows.
 RECEIPT_KEYS = ("user_id", "merchant_id", "coupon_id", "date_received")
 SUBMISSION_COLUMNS = ("user_id", "coupon_id", "date_received", "prob")

@@ -42,20 +42,23 @@ def write_csv_lines(
     single_file: bool = True,
     mode: str = "errorifexists",
     missing: str = MISSING_TOKEN,
-    header: bool = False,
+    header: bool | Sequence[str] = False,
+    quoted: bool = False,
 ) -> None:
     """Writes ``columns`` of ``df`` as comma-separated lines in ``.csv`` files.
 
-    ``header`` puts the column names first; that needs a single file.
+    ``header`` puts the column names, or the given ones, first; that needs a single
+    file.  ``quoted`` puts values that a comma or line break would tear into quotes.
     """
     if header and not single_file:
         raise ValueError("a header needs a single file")
     spark = df.sparkSession
-    out = df.select(csv_line(columns, missing).alias("value"))
+    out = df.select(csv_line(columns, missing, quoted).alias("value"))
     if single_file:
         out = out.repartition(1)
     if header:
-        names = spark.createDataFrame([(",".join(columns),)], "value string").coalesce(1)
+        first = ",".join(columns if header is True else header)
+        names = spark.createDataFrame([(first,)], "value string").coalesce(1)
         out = names.union(out).coalesce(1)
     out.write.mode(mode).option("compression", "none").text(path)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -140,6 +143,15 @@ def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_records(spark, path, OFFLINE_FILES).select(*OFFLINE_COLUMNS)
 
 
+def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header line and quoted values, as text columns by name; an
+    unquoted or quoted ``null`` is missing.  Quoted line breaks keep a file in one task."""
+    return spark.read.csv(
+        path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"',
+        nullValue=MISSING_TOKEN, emptyValue="", enforceSchema=False,
+    )
+
+
 def read_feature_table(spark: SparkSession, path: str, entity: str, header: bool = False) -> DataFrame:
     """A user or merchant count table written by ``write_user_table`` or
     ``write_merchant_table`` (or delivered in that form): an empty count is 0

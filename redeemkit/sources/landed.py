@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from redeemkit.config import broadcast_rows
+from redeemkit.config import broadcast_bytes
 from redeemkit.functions.lines import DIGITS, clean_line, split_fields
 from redeemkit.functions.missing import normalized
 from redeemkit.schemas import LANDED_KINDS, OFFLINE_FILES, REQUEST_FILES, LandedKind
@@ -154,14 +154,14 @@ def file_audit(lines: DataFrame, kinds=LANDED_KINDS) -> DataFrame:
     false copy.
     """
     c = classify_lines(lines, kinds)
-    per_file = c.groupBy("file_name").agg(
+    per_file = materialize(c.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("outcome") == HEADER).alias("header_lines"),
         F.count_if(F.col("outcome") == ACCEPTED).alias("accepted_lines"),
         F.count_if(~F.col("outcome").isin(ACCEPTED, HEADER)).alias("rejected_lines"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("fp1"),
         F.bit_xor(F.xxhash64(F.lit("copy"), "line", "line_no")).alias("fp2"),
-    )
+    ), "landed-files")
     group = Window.partitionBy("lines", "fp1", "fp2")
     candidates = materialize(
         per_file.withColumn("group_size", F.count(F.lit(1)).over(group))
@@ -172,7 +172,8 @@ def file_audit(lines: DataFrame, kinds=LANDED_KINDS) -> DataFrame:
     )
     # One row per file; joined map-side within the broadcast bound, so a file
     # holding a large share of all lines never sits on one reducer.
-    if candidates.count() <= broadcast_rows(lines.sparkSession):
+    names = F.octet_length("file_name") + F.octet_length("representative")
+    if (candidates.agg(F.sum(names)).first()[0] or 0) <= broadcast_bytes(lines.sparkSession):
         candidates = F.broadcast(candidates)
     # Line-by-line check of each candidate against its representative.
     member_lines = lines.join(candidates, "file_name").select(

@@ -36,18 +36,41 @@ def materialize(
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
-def stored_versions(spark, folder: str) -> tuple[str | None, str]:
-    """Paths of a stored table's latest complete version, if any, and of the next one.
+def version_path(folder: str, version: int) -> str:
+    return f"{folder}/version-{version}"
+
+
+def _versions(spark, folder: str) -> dict[int, bool]:
+    """The versions of a stored table, and whether each is complete."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version-*")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath() for f in files.globStatus(path) or []]
+    return {
+        int(p.getName().split("-")[1]): files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+        for p in found
+    }
+
+
+def complete_versions(spark, folder: str) -> list[int]:
+    """Numbers of a stored table's complete versions.
 
     Spark marks a version complete at the end of its write, so a write that fails
     leaves the earlier versions in force.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version-*")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = {int(f.getPath().getName().split("-")[1]): f.getPath() for f in files.globStatus(path) or []}
-    done = [n for n, p in found.items() if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-    latest = f"{folder}/version-{max(done)}" if done else None
-    return latest, f"{folder}/version-{max(found, default=0) + 1}"
+    return [n for n, done in _versions(spark, folder).items() if done]
+
+
+def stored_versions(spark, folder: str) -> tuple[str | None, str]:
+    """Paths of a stored table's latest complete version, if any, and of the next one."""
+    found = _versions(spark, folder)
+    done = [n for n, complete in found.items() if complete]
+    return version_path(folder, max(done)) if done else None, version_path(folder, max(found, default=0) + 1)
+
+
+def remove_own(spark, path: str) -> None:
+    """Removes a folder that the calling job wrote itself in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -40,6 +40,13 @@ def read_coupon_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "coupon_requests").select(*REQUEST_COLUMNS)
 
 
+def read_receipt_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered revisions of coupon receipts, each with its receipt's id."""
+    return read_table(spark, tables_dir, "receipt_deliveries").select(
+        "delivery_id", "receipt_id", "revision", *OFFLINE_COLUMNS
+    )
+
+
 def read_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw CSV lines as delivered, one row per physical line."""
     return read_table(spark, tables_dir, "landed_lines").select(

@@ -34,7 +34,7 @@ from redeemkit.sources import landed
 from redeemkit.sources.staging import materialize
 from redeemkit.sources.tables import read_offline_records
 from redeemkit.streaming.sources import table_stream
-from redeemkit.streaming.state import batch_table, current_state, write_changes
+from redeemkit.streaming.state import batch_table, current_state, upsert_changes
 
 _COUNT = T.LongType()
 USER_TABLE = T.StructType(
@@ -78,8 +78,8 @@ def streaming_user_features(
     """Per-user redemption and purchase counts, kept current as offline rows stream in."""
     out = output_dir or job_output_dir(spark, "streaming_user_features")
     rows = table_stream(spark, tables_dir, "offline_records", OFFLINE_SCHEMA, max_files_per_trigger)
-    _run(write_changes(features.user_features(rows), f"{out}/users", f"{out}/_checkpoint"))
-    return current_state(spark, f"{out}/users", ["user_id"], USER_COUNTS, USER_TABLE)
+    _run(upsert_changes(features.user_features(rows), f"{out}/users", f"{out}/_checkpoint", ["user_id"]))
+    return current_state(spark, f"{out}/users", USER_TABLE)
 
 
 def streaming_merchant_features(
@@ -91,8 +91,8 @@ def streaming_merchant_features(
     """Per-merchant coupon, redemption and purchase counts, kept current."""
     out = output_dir or job_output_dir(spark, "streaming_merchant_features")
     rows = table_stream(spark, tables_dir, "offline_records", OFFLINE_SCHEMA, max_files_per_trigger)
-    _run(write_changes(features.merchant_features(rows), f"{out}/merchants", f"{out}/_checkpoint"))
-    return current_state(spark, f"{out}/merchants", ["merchant_id"], MERCHANT_COUNTS, MERCHANT_TABLE)
+    _run(upsert_changes(features.merchant_features(rows), f"{out}/merchants", f"{out}/_checkpoint", ["merchant_id"]))
+    return current_state(spark, f"{out}/merchants", MERCHANT_TABLE)
 
 
 def streaming_segment_counts(
@@ -113,8 +113,8 @@ def streaming_segment_counts(
         F.count_if(redeemed()).alias("positives"),
         F.count_if(bought()).alias("purchases"),
     )
-    _run(write_changes(counts, f"{out}/segments", f"{out}/_checkpoint"))
-    state = current_state(spark, f"{out}/segments", [], SEGMENT_COLUMNS, SEGMENT_TABLE)
+    _run(upsert_changes(counts, f"{out}/segments", f"{out}/_checkpoint", []))
+    state = current_state(spark, f"{out}/segments", SEGMENT_TABLE)
     return state.withColumn(
         "redemption_rate", F.try_divide(F.col("positives").cast("double"), F.col("receipts"))
     )
@@ -130,8 +130,8 @@ def online_stream_activity(
     out = output_dir or job_output_dir(spark, "online_stream_activity")
     rows = table_stream(spark, tables_dir, "online_records", ONLINE_SCHEMA, max_files_per_trigger)
     counts = rows.groupBy(normalized("merchant_id")).agg(F.count(F.lit(1)).alias("row_count"))
-    _run(write_changes(counts, f"{out}/shops", f"{out}/_checkpoint"))
-    return current_state(spark, f"{out}/shops", ["merchant_id"], ["row_count"], ONLINE_ACTIVITY)
+    _run(upsert_changes(counts, f"{out}/shops", f"{out}/_checkpoint", ["merchant_id"]))
+    return current_state(spark, f"{out}/shops", ONLINE_ACTIVITY)
 
 
 def _append_batches(lines_stream: DataFrame, out: str, handle) -> None:
@@ -155,14 +155,11 @@ def offline_stream_ingest(
     out = output_dir or job_output_dir(spark, "offline_stream_ingest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mine = landed.lines_of(batch, OFFLINE_FILES).persist()
-        try:
-            records = landed.parse_records(mine, OFFLINE_FILES)
-            records.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
-            rejected = landed.rejected_lines(mine, [OFFLINE_FILES])
-            rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        finally:
-            mine.unpersist()
+        mine = landed.lines_of(batch, OFFLINE_FILES)
+        records = landed.parse_records(mine, OFFLINE_FILES)
+        records.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
+        rejected = landed.rejected_lines(mine, [OFFLINE_FILES])
+        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
     stream = table_stream(spark, tables_dir, "landed_lines", LANDED_SCHEMA, max_files_per_trigger)
     _append_batches(stream, out, handle)
@@ -212,22 +209,18 @@ def request_stream_scoring(
     """
     out = output_dir or job_output_dir(spark, "request_stream_scoring")
     model, users, merchants = _scoring_setup(spark, tables_dir, out)
-    user_side = features.prepare_counts(users, "user_id", USER_COUNTS)
-    merchant_side = features.prepare_counts(merchants, "merchant_id", MERCHANT_COUNTS)
+    sides = features.history_sides(users, merchants)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mine = landed.lines_of(batch, REQUEST_FILES).persist()
-        try:
-            requests = landed.parse_records(mine, REQUEST_FILES)
-            keyed = features.join_counts(features.join_counts(requests, user_side), merchant_side)
-            scored = forest.propensity(model, keyed, out="prob").select(
-                *[f.name for f in SCORED_REQUESTS.fields]
-            )
-            scored.write.mode("overwrite").parquet(f"{out}/scored/batch_id={batch_id}")
-            rejected = landed.rejected_lines(mine, [REQUEST_FILES])
-            rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        finally:
-            mine.unpersist()
+        mine = landed.lines_of(batch, REQUEST_FILES)
+        requests = landed.parse_records(mine, REQUEST_FILES)
+        keyed = features.join_all_counts(requests, sides)
+        scored = forest.propensity(model, keyed, out="prob").select(
+            *[f.name for f in SCORED_REQUESTS.fields]
+        )
+        scored.write.mode("overwrite").parquet(f"{out}/scored/batch_id={batch_id}")
+        rejected = landed.rejected_lines(mine, [REQUEST_FILES])
+        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
     stream = table_stream(spark, tables_dir, "landed_lines", LANDED_SCHEMA, max_files_per_trigger)
     _append_batches(stream, out, handle)

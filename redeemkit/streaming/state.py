@@ -1,13 +1,10 @@
 """Running counts kept current by Structured Streaming, with exactly-once output.
 
-A streaming aggregation holds the running counts in Spark's state store,
-which the checkpoint folder makes durable.  In ``update`` mode each
-micro-batch emits only the keys it changed, with their new totals; every
-batch's changes are written to their own ``batch_id=N`` folder, overwritten
-if the batch is replayed after a failure.  The current table is the latest
-change of every key, read from the newest snapshot of the state plus the
-batches written after it.  A restart resumes from the checkpoint: no row is
-skipped or counted twice.
+A streaming aggregation holds the running counts in Spark's state store, which the
+checkpoint folder makes durable.  In ``update`` mode each micro-batch emits only the
+keys it changed, with their new totals.  Batch N merges them into the stored table as
+its version N, which has one row per key; a batch that is replayed after a failure
+starts from the same earlier version and writes the same one again.
 """
 
 from __future__ import annotations
@@ -19,84 +16,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from redeemkit.sources.staging import complete_versions, remove_own, version_path
+
+KEPT_VERSIONS = 2
 
-def write_changes(
-    counts: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
-):
-    """Starts the stream; each batch's changed rows go to ``table_path/batch_id=N``."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+def upsert_changes(
+    counts: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str], available_now: bool = True
+):
+    """Starts the stream that keeps the table in ``table_path`` current.
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    Without ``keys`` the table is one running row.  The last two versions are kept;
+    older ones are removed by the run that wrote them.
+    """
+    written = []
+    values = [c for c in counts.columns if c not in keys]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select("*", F.lit(True).alias("_changed"))
+        earlier = [n for n in complete_versions(spark, table_path) if n < batch_id]
+        if earlier:
+            stored = spark.read.schema(counts.schema).parquet(version_path(table_path, max(earlier)))
+            changed = changed.unionByName(stored.select("*", F.lit(False).alias("_changed")))
+        latest = changed.groupBy(*keys).agg(F.max_by(F.struct(*values), "_changed").alias("latest"))
+        target = version_path(table_path, batch_id)
+        latest.select(*keys, "latest.*").write.mode("overwrite").parquet(target)
+        written.append(target)
+        if len(written) > KEPT_VERSIONS:
+            remove_own(spark, written.pop(0))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-SNAPSHOT_EVERY = 50
-
-
-def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_snapshot")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    done = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(root)
-        if st.getPath().getName().startswith("upto=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return max(done) if done else None
-
-
-def current_state(
-    spark: SparkSession,
-    table_path: str,
-    keys: Sequence[str],
-    values: Sequence[str],
-    schema: StructType,
-    snapshot_every: int = SNAPSHOT_EVERY,
-) -> DataFrame:
-    """The latest value of every key across all written batches.
-
-    Reads the newest snapshot (if any) and only the batches after it; the
-    batch filter prunes older ``batch_id`` folders from the scan.  When more
-    than ``snapshot_every`` batches follow the snapshot, a new snapshot of
-    the current state is written, so reads stay bounded by the state size.
-    With no keys the table has one running row: the latest batch's.
-    """
-    try:
-        changes = spark.read.parquet(table_path)
-    except AnalysisException:
+def current_state(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The latest complete version of the table; empty before the first batch."""
+    done = complete_versions(spark, table_path)
+    if not done:
         return spark.createDataFrame([], schema)
-    upto = _latest_snapshot(spark, table_path)
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") > upto).unionByName(
-            spark.read.parquet(f"{table_path}/_snapshot/upto={upto}").withColumn(
-                "batch_id", F.lit(upto).cast(changes.schema["batch_id"].dataType)
-            )
-        )
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    grouped = changes.groupBy(*keys).agg(latest) if keys else changes.agg(latest)
-    state = grouped.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-    newest = changes.agg(F.max("batch_id"), F.count_distinct("batch_id")).first()
-    if newest[0] is not None and newest[1] > snapshot_every:
-        target = f"{table_path}/_snapshot/upto={newest[0]}"
-        if not _exists(spark, target):
-            state.write.mode("errorifexists").parquet(target)
-            return spark.read.parquet(target)
-    return state
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return spark.read.schema(schema).parquet(version_path(table_path, max(done)))
 
 
 def batch_table(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:

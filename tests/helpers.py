@@ -9,7 +9,7 @@ import duckdb
 
 from redeemkit.cli import jobs
 
-TABLES = ("offline_records", "online_records", "coupon_requests", "landed_lines")
+TABLES = ("offline_records", "online_records", "coupon_requests", "landed_lines", "receipt_deliveries")
 
 
 def job(name: str):

@@ -129,7 +129,7 @@ def test_training_table_same_with_shuffle_or_broadcast_join(log):
     users = features.user_features(log)
     as_broadcast = features.attach_counts(receipts, users, "user_id", ["user_purchases"])
     as_shuffle = features.attach_counts(
-        receipts, users, "user_id", ["user_purchases"], max_broadcast_rows=0
+        receipts, users, "user_id", ["user_purchases"], max_broadcast_bytes=0
     )
     assert sorted(as_broadcast.collect()) == sorted(as_shuffle.collect())
     assert as_broadcast.count() == 7

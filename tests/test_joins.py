@@ -23,14 +23,14 @@ def count_table(spark):
 
 
 def test_hot_key_is_found(spark):
-    assert "hot" in features.hot_keys(skewed_rows(spark), "user_id")
+    assert "hot" in features.hot_keys(skewed_rows(spark), ["user_id"])["user_id"]
 
 
 def test_shuffle_path_equals_broadcast_path(spark):
     rows, counts = skewed_rows(spark), count_table(spark)
     cols = ["user_redemptions", "user_purchases"]
     small = features.attach_counts(rows, counts, "user_id", cols)
-    big = features.attach_counts(rows, counts, "user_id", cols, max_broadcast_rows=0)
+    big = features.attach_counts(rows, counts, "user_id", cols, max_broadcast_bytes=0)
     assert small.columns == big.columns == ["user_id", "n", *cols]
     assert as_bag(spark_rows(small)) == as_bag(spark_rows(big))
     assert big.count() == 3000
@@ -43,8 +43,24 @@ def test_shuffle_path_equals_broadcast_path(spark):
 
 def test_shuffle_path_spreads_hot_and_missing_keys(spark):
     rows, counts = skewed_rows(spark), count_table(spark)
-    prepared = features.prepare_counts(counts, "user_id", ["user_purchases"], max_broadcast_rows=0)
+    prepared = features.prepare_counts(counts, "user_id", ["user_purchases"], max_broadcast_bytes=0)
     assert not prepared.broadcast
     joined = features.join_counts(rows, prepared)
     plan = joined._jdf.queryExecution().optimizedPlan().toString().lower()
     assert "spark_partition_id" in plan
+
+
+def test_hot_keys_of_all_columns_are_found_before_any_join(spark, monkeypatch):
+    searched = []
+    find = features.hot_keys
+    monkeypatch.setattr(features, "hot_keys", lambda rows, keys: searched.append((rows, keys)) or find(rows, keys))
+    rows = skewed_rows(spark).withColumn("merchant_id", F.concat(F.lit("m"), F.col("n") % 3))
+    merchants = spark.createDataFrame([("m1", 5)], "merchant_id string, merchant_coupons bigint")
+    sides = lambda limit: [
+        features.prepare_counts(count_table(spark), "user_id", ["user_purchases"], limit),
+        features.prepare_counts(merchants, "merchant_id", ["merchant_coupons"], limit),
+    ]
+    shuffled = features.join_all_counts(rows, sides(0))
+    assert [keys for _, keys in searched] == [["user_id", "merchant_id"]]
+    assert searched[0][0] is rows
+    assert as_bag(spark_rows(shuffled)) == as_bag(spark_rows(features.join_all_counts(rows, sides(None))))

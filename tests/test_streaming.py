@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from helpers import as_bag, spark_rows
+from redeemkit import cli
 from redeemkit.operators import features, segments
 from redeemkit.sources import landed
-from redeemkit.sources.tables import read_landed_lines, read_offline_records
+from redeemkit.sources.staging import complete_versions, version_path
+from redeemkit.sources.tables import read_landed_lines, read_offline_records, read_online_records
 from redeemkit.streaming import jobs
 
 
@@ -92,18 +94,27 @@ def test_offline_ingest_stream_loses_and_repeats_no_line(spark, small, scratch_d
     assert as_bag(spark_rows(final)) == as_bag(spark_rows(want))
 
 
-def test_snapshots_keep_the_state_and_bound_reads(spark, small, offline_source):
-    from redeemkit.streaming import state
-
+def test_stored_table_has_one_row_per_key_after_every_batch(spark, small, offline_source):
     source, land = offline_source
     out = f"{source}/out"
     land(4)
     jobs.streaming_user_features(spark, source, out, max_files_per_trigger=1)
-    first = state.current_state(spark, f"{out}/users", ["user_id"], ["user_redemptions", "user_purchases"], jobs.USER_TABLE, snapshot_every=2)
-    assert state._latest_snapshot(spark, f"{out}/users") == 3
-    again = state.current_state(spark, f"{out}/users", ["user_id"], ["user_redemptions", "user_purchases"], jobs.USER_TABLE, snapshot_every=2)
-    want = features.user_features(read_offline_records(spark, small))
-    assert as_bag(spark_rows(first)) == as_bag(spark_rows(want)) == as_bag(spark_rows(again))
+    assert sorted(complete_versions(spark, f"{out}/users")) == [2, 3]
+    for version in (2, 3):
+        stored = spark.read.parquet(version_path(f"{out}/users", version))
+        assert stored.count() == stored.select("user_id").distinct().count()
+
+
+def test_command_line_resumes_a_stream(spark, small, scratch_dir, capsys):
+    log = read_online_records(spark, small)
+    land = land_in_parts(spark, scratch_dir, "online_records", log, F.lit(1), 2)
+    for run in ("first", "second"):
+        land(1)
+        arguments = ["online_stream_activity", scratch_dir, "--job-folder", f"{scratch_dir}/kept", "--output", f"{scratch_dir}/{run}"]
+        assert cli.main(arguments) == 0
+    assert sorted(complete_versions(spark, f"{scratch_dir}/kept/shops")) == [0, 1]
+    rows = spark.read.parquet(f"{scratch_dir}/second").agg(F.sum("row_count")).first()[0]
+    assert rows == log.count()
 
 
 def test_request_scoring_keeps_its_model_across_restarts(spark, small, scratch_dir):
