@@ -42,6 +42,8 @@ BLOCK_TOKENS = 1 << 20
 NULL_ID = -1 - (1 << 62)
 # Words whose token ids a Python process remembers before it starts afresh.
 REMEMBERED_WORDS = 700_000
+# Control characters that may stand between words in one call of the tokenizer.
+MARKS = "\x01\x02\x03\x04"
 
 
 # --- Tokens -------------------------------------------------------------------
@@ -83,9 +85,6 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = _tokenizer(tokenizer_path), _remembered(tokenizer_path)
 
-        def pack(texts: list[str], by=tokenizer) -> list[bytes]:
-            return [np.array(e.ids, kind).tobytes() for e in by.encode_batch_fast(texts, add_special_tokens=False)]
-
         end = np.array(end_id, kind).tobytes()
         for batch in batches:
             for part in text_chunks(batch):
@@ -94,10 +93,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
                     words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
                     if len(known) > REMEMBERED_WORDS:
                         known.clear()
-                    _learn(set().union(*words).difference(known), known, pack, _plain_tokenizer(tokenizer_path))
+                    _learn(set().union(*words).difference(known), known, tokenizer_path, kind)
                     packed = [b"".join(map(known.__getitem__, own)) + end for own in words]
                 else:
-                    packed = [ids + end for ids in pack(texts)]
+                    packed = [ids + end for ids in _pack(texts, tokenizer, kind)]
                 sizes = [len(p) // kind.itemsize for p in packed]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
@@ -109,9 +108,24 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
     )
 
 
-def _learn(words: set[str], known: dict[str, bytes], pack, plain) -> None:
+def _pack(texts: list[str], tokenizer, kind: np.dtype) -> list[bytes]:
+    return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _pack_words(words: list[str], tokenizer, kind: np.dtype) -> list[bytes]:
+    """The ids of each word, from one call for all of them: a mark that no word holds
+    stands between them, and its id shows where each one ends."""
+    mark = next((m for m in MARKS if len(_pack([m], tokenizer, kind)[0]) == kind.itemsize and not any(m in w for w in words)), None)
+    if mark is None:
+        return _pack(words, tokenizer, kind)
+    (ids,) = _pack([f" {mark} ".join([*words, ""])], tokenizer, kind)
+    ends = np.flatnonzero(np.frombuffer(ids, kind) == np.frombuffer(_pack([mark], tokenizer, kind)[0], kind)) * kind.itemsize
+    return [ids[a:b] for a, b in zip([0, *(ends + kind.itemsize).tolist()], ends.tolist())]
+
+
+def _learn(words: set[str], known: dict[str, bytes], tokenizer_path: str, kind: np.dtype) -> None:
     """Adds ``words`` to ``known``.  Those that differ in case or in a last full stop or
-    comma share one call of the tokenizer."""
+    comma are encoded once."""
     bare = {}
     for word in words:
         stem = word[:-1] if word[-1:] in (".", ",") and word[:-1].isalpha() else word
@@ -119,7 +133,8 @@ def _learn(words: set[str], known: dict[str, bytes], pack, plain) -> None:
     new = list({*bare.values(), ".", ","}.difference(known))
     simple = [w for w in new if w.isascii() and w.isalpha()]
     other = [w for w in new if not (w.isascii() and w.isalpha())]
-    known.update(zip(simple + other, pack(simple, plain) + pack(other)))
+    known.update(zip(simple, _pack_words(simple, _plain_tokenizer(tokenizer_path), kind)))
+    known.update(zip(other, _pack_words(other, _tokenizer(tokenizer_path), kind)))
     for word, stem in bare.items():
         if word not in known:
             known[word] = known[stem] + known[word[-1]] if len(word) > len(stem) else known[stem]

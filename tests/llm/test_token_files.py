@@ -31,6 +31,7 @@ def test_files_hold_what_the_tokenizer_gives(table, monkeypatch):
     texts = {
         5: "Hello World, it's 2024!", 1: None, 3: "", -2: "tab\tand\r\nlines\n\n  é é  x y", 9: "<|endoftext|> a<|startoftext|>b",
         7: "ΣΑΣ İstanbul 日本語 " * 40, 8: "long " * 20_000,
+        10: "a\x01b \x02 c", 11: "all \x01\x02\x03\x04 marks",
     }
     rows = [(i, t, "x") for i, t in texts.items()] + [(5, texts[5], None), (None, "no id", "y")]
     tokens = token_files.encode_texts(table(rows, "doc_id long, text string, ids string"), path, 2)
