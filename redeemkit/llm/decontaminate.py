@@ -1,14 +1,17 @@
 """Benchmark decontamination by question templates.
 
 Numbers, units and names in a text become typed placeholders, so that a question that
-was rewritten with other values keeps its template.  Windows of five template words of
-the benchmark are hash-joined with those of the documents.  Where a question occurs,
+was rewritten with other values keeps its template.  Windows of five words of the
+benchmark are hash-joined with those of the documents, both as templates and as plain
+lower-case words: a copy in capitals or title case shows no names, but has the same
+words.  Where a question occurs,
 each of its values must have been replaced by the same new value throughout; an
 occurrence that mixes them is another text and doesn't count.  A document contains an
 item if at least half of the item's windows occur in it.
 
 Everything runs as DataFrame expressions.  A name is a capitalised word inside a
-sentence.  Punctuation and case don't matter.  Null texts count as empty; items with
+sentence, so a question with other names is found only where names alone have capitals.
+Otherwise punctuation and case don't matter.  Null texts count as empty; items with
 fewer than five words, or without a window of at least three plain words, are never
 found.  Repeated rows count once for an item and once for each document id.
 """
@@ -52,13 +55,27 @@ def _split(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(bare, r"^\s+|\s+$", "")), r"\s+")
 
 
-def template_windows(texts: DataFrame, id_column: str) -> DataFrame:
-    """(id, place, window): a hash for each window of the texts' templates."""
-    hashed = texts.select(id_column, F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    last = F.size("words") - WINDOW
-    window = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])
-    windows = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
-    return hashed.select(id_column, F.posexplode(windows).alias("place", "window"))
+def text_windows(texts: DataFrame, id_column: str) -> DataFrame:
+    """(id, place, window, literal): a hash of the plain words of each window of the
+    texts (``literal``), and one of its template where that differs."""
+    hashes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    hashed = texts.select(
+        id_column, hashes(plain_words(F.col("text"))).alias("plain"), hashes(template_words(F.col("text"))).alias("template")
+    )
+    windows = hashed.select(id_column, _windows("plain").alias("plain"), _windows("template").alias("template"))
+    differing = F.zip_with("template", "plain", lambda t, p: F.when(t != p, t))
+    n = F.size("plain")
+    return (
+        windows.select(id_column, n.alias("n"), F.posexplode(F.concat("plain", differing)).alias("at", "window"))
+        .filter("window is not null")
+        .select(id_column, (F.col("at") % F.col("n")).alias("place"), "window", (F.col("at") < F.col("n")).alias("literal"))
+    )
+
+
+def _windows(words: str, length: int = WINDOW) -> Column:
+    last = F.size(words) - length
+    window = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)])
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
 
 
 def find_benchmark_items(
@@ -75,7 +92,7 @@ def find_benchmark_items(
         .select("item_id", "at", "value").distinct(),
         "values",
     )
-    windows = template_windows(items, "item_id").withColumnRenamed("place", "item_place")
+    windows = text_windows(items, "item_id").withColumnRenamed("place", "item_place")
     inside = (F.col("at") >= F.col("item_place")) & (F.col("at") < F.col("item_place") + WINDOW)
     crowded = (
         windows.select("item_id", "item_place").distinct().join(values.select("item_id", "at").distinct(), "item_id").filter(inside)
@@ -88,7 +105,7 @@ def find_benchmark_items(
         .withColumn("coverage", F.col("windows") / F.col("item_windows")).filter(F.col("coverage") >= least_coverage)
         .select("doc_id", "item_id", "windows", "item_windows", "coverage")
     )
-    met = materialize(template_windows(docs, "doc_id").join(small(windows), "window"), "template-matches").withColumn(
+    met = materialize(text_windows(docs, "doc_id").drop("literal").join(small(windows), "window"), "matches").withColumn(
         "shift", F.col("place") - F.col("item_place")
     )
     likely = materialize(enough(met), "likely")

@@ -21,9 +21,14 @@ def test_finds_questions_with_other_values(table):
     rows = [
         (10, FILLER + ITEMS[0][1] + " " + FILLER, ""), (11, FILLER + other, ""), (12, FILLER + mixed, None),
         (13, ITEMS[1][1].upper().replace("?", " !!"), ""), (14, FILLER * 500, ""), (15, None, ""), (16, "", ""), (None, ITEMS[1][1], ""),
-        (17, "Which river flows through the old town?", ""), (13, ITEMS[1][1], ""),
+        (17, "Which river flows through the old town?", ""), (18, ITEMS[1][1], ""), (18, ITEMS[1][1], ""),
     ]
-    assert found(table, rows) == {(10, 1), (11, 1), (13, 2)}
+    assert found(table, rows) == {(10, 1), (11, 1), (13, 2), (18, 2)}
+
+
+def test_finds_copies_in_any_case(table):
+    rows = [(10 * i + k, change(text), "") for i, text in ITEMS[:2] for k, change in enumerate((str.upper, str.title, str.lower))]
+    assert found(table, rows) == {(10 * i + k, i) for i in (1, 2) for k in range(3)}
 
 
 def test_empty_tables(table):
