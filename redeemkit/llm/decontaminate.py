@@ -4,10 +4,11 @@ Numbers, units and names in a text become typed placeholders, so that a question
 was rewritten with other values keeps its template.  Windows of five words of the
 benchmark are hash-joined with those of the documents, both as templates and as plain
 lower-case words: a copy in capitals or title case shows no names, but has the same
-words.  Where a question occurs,
-each of its values must have been replaced by the same new value throughout; an
-occurrence that mixes them is another text and doesn't count.  A document contains an
-item if at least half of the item's windows occur in it.
+words.  Where a question occurs with other names, each name must have been replaced by
+the same new name throughout; in an occurrence that mixes them, only the windows that
+match word for word count.  Numbers and units may each change on their own, since equal
+ones can mean different things.  A document contains an item if at least half of the
+item's windows occur in it.
 
 Everything runs as DataFrame expressions.  A name is a capitalised word inside a
 sentence, so a question with other names is found only where names alone have capitals.
@@ -89,7 +90,7 @@ def find_benchmark_items(
     values = materialize(
         templates.filter(F.col("word").rlike(_PLACEHOLDER))
         .join(items.select("item_id", F.posexplode(plain_words(F.col("text"))).alias("at", "value")), ["item_id", "at"])
-        .select("item_id", "at", "value").distinct(),
+        .select("item_id", "at", "word", "value").distinct(),
         "values",
     )
     windows = text_windows(items, "item_id").withColumnRenamed("place", "item_place")
@@ -110,7 +111,8 @@ def find_benchmark_items(
     )
     likely = materialize(enough(met), "likely")
     asked = materialize(
-        met.join(likely.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi").join(values, "item_id").filter(inside)
+        met.join(likely.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
+        .join(values.filter(F.col("word").contains(NAME)), "item_id").filter(inside)
         .select("doc_id", "item_id", "shift", "value", (F.col("at") + F.col("shift")).alias("at")).distinct(),
         "slots",
     )
@@ -127,7 +129,7 @@ def find_benchmark_items(
     )
     return enough(
         met.join(likely.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
-        .join(mixed, ["doc_id", "item_id", "shift"], "left_anti")
+        .join(mixed.withColumn("literal", F.lit(False)), ["doc_id", "item_id", "shift", "literal"], "left_anti")
     )
 
 

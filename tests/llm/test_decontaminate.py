@@ -10,9 +10,9 @@ ITEMS = [
 FILLER = "some words before the passage that nobody ever asked about. "
 
 
-def found(table, rows):
+def found(table, rows, items=ITEMS):
     docs = table(rows, "doc_id long, text string, item_id string")
-    return {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, table(ITEMS, "item_id long, text string")).collect()}
+    return {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, table(items, "item_id long, text string")).collect()}
 
 
 def test_finds_questions_with_other_values(table):
@@ -31,6 +31,19 @@ def test_finds_copies_in_any_case(table):
     assert found(table, rows) == {(10 * i + k, i) for i in (1, 2) for k in range(3)}
 
 
+def test_one_changed_name_does_not_hide_a_copy(table):
+    item = "At noon the young baker Tom opened his shop near the old bridge and sold bread. Later his friend Tom closed it and went home to sleep."
+    assert found(table, [(1, item.replace("friend Tom", "friend Max"), "")], [(1, item)]) == {(1, 1)}
+
+
+def test_equal_numbers_may_change_apart(table):
+    item = "A farmer sells 12 apples at 12 cents each and then walks home. How much money does the farmer get for them?"
+    changed = "A farmer sells 40 apples at 15 cents each and then walks home. How much money does the farmer get for them?"
+    short = "The shop sells 12 apples at 12 cents each today"
+    rows = [(1, changed, ""), (2, short.replace("12", "40", 1).replace("12", "15"), "")]
+    assert found(table, rows, [(1, item), (2, short)]) == {(1, 1), (2, 2)}
+
+
 def test_empty_tables(table):
     assert found(table, []) == set()
     docs = table([(1, ITEMS[1][1])], "doc_id long, text string")
