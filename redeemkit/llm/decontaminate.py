@@ -7,18 +7,23 @@ lower-case words: a copy in capitals or title case shows no names, but has the s
 words.  Where a question occurs with other names, each name must have been replaced by
 the same new name throughout; in an occurrence that mixes them, only the windows that
 match word for word count.  Numbers and units may each change on their own, since equal
-ones can mean different things.  A document contains an item if at least half of the
-item's windows occur in it.
+ones can mean different things.
+
+A template needs at least three plain words in a window to tell questions apart; windows
+with more values match word for word only.  A document contains an item if it has at
+least half of the windows with usable templates, or at least half of all windows word for
+word.  An item of fewer than five words is one window of its own length.
 
 Everything runs as DataFrame expressions.  A name is a capitalised word inside a
 sentence, so a question with other names is found only where names alone have capitals.
-Otherwise punctuation and case don't matter.  Null texts count as empty; items with
-fewer than five words, or without a window of at least three plain words, are never
-found.  Repeated rows count once for an item and once for each document id.
+Otherwise punctuation and case don't matter.  Null texts count as empty; items
+without words are never found.  Repeated rows count once for an item and once for each document id.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,12 +104,22 @@ def find_benchmark_items(
         windows.select("item_id", "item_place").distinct().join(values.select("item_id", "at").distinct(), "item_id").filter(inside)
         .groupBy("item_id", "item_place").count().filter(F.col("count") > WINDOW - PLAIN_WORDS)
     )
-    windows = materialize(windows.join(crowded, ["item_id", "item_place"], "left_anti").distinct(), "item-windows")
-    total = windows.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows"))
+    windows = materialize(
+        windows.join(crowded.withColumn("crowded", F.lit(True)).drop("count"), ["item_id", "item_place"], "left")
+        .withColumn("crowded", F.col("crowded").isNotNull()).filter("literal or not crowded").distinct(),
+        "item-windows",
+    )
+    places = lambda found, *keys: (
+        found.groupBy(*keys, "item_place", "crowded").agg(F.max("literal").alias("literal"))
+        .groupBy(*keys).agg(F.count_if(~F.col("crowded")).alias("usable"), F.count_if("literal").alias("same"))
+    )
+    total = places(windows, "item_id").withColumnsRenamed({"usable": "all_usable", "same": "all"})
+    part = lambda n, of: F.struct(F.try_divide(n, of).alias("coverage"), F.col(n).alias("windows"), F.col(of).alias("item_windows"))
+    by_template, by_words = part("usable", "all_usable"), part("same", "all")
     enough = lambda found: (
-        found.groupBy("doc_id", "item_id").agg(F.countDistinct("item_place").alias("windows")).join(total, "item_id")
-        .withColumn("coverage", F.col("windows") / F.col("item_windows")).filter(F.col("coverage") >= least_coverage)
-        .select("doc_id", "item_id", "windows", "item_windows", "coverage")
+        places(found, "doc_id", "item_id").join(total, "item_id")
+        .withColumn("best", F.when(by_words["coverage"] > F.coalesce(by_template["coverage"], F.lit(0.0)), by_words).otherwise(by_template))
+        .select("doc_id", "item_id", "best.windows", "best.item_windows", "best.coverage").filter(F.col("coverage") >= least_coverage)
     )
     met = materialize(text_windows(docs, "doc_id").drop("literal").join(small(windows), "window"), "matches").withColumn(
         "shift", F.col("place") - F.col("item_place")
@@ -116,8 +131,9 @@ def find_benchmark_items(
         .select("doc_id", "item_id", "shift", "value", (F.col("at") + F.col("shift")).alias("at")).distinct(),
         "slots",
     )
+    brief = _brief_items(docs, items)
     if asked.isEmpty():
-        return likely
+        return likely.unionByName(brief)
     replaced = (
         docs.join(small(asked.select("doc_id").distinct()), "doc_id")
         .select("doc_id", F.posexplode(plain_words(F.col("text"))).alias("at", "new_value"))
@@ -130,6 +146,29 @@ def find_benchmark_items(
     return enough(
         met.join(likely.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi")
         .join(mixed.withColumn("literal", F.lit(False)), ["doc_id", "item_id", "shift", "literal"], "left_anti")
+    ).unionByName(brief)
+
+
+def _brief_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """As :func:`find_benchmark_items`, for the items that are shorter than a window."""
+    brief = materialize(
+        items.select("item_id", plain_words(F.col("text")).alias("words"))
+        .filter((F.size("words") < WINDOW) & (F.col("words")[0] != "")).distinct(),
+        "brief-items",
+    )
+    lengths = [r.n for r in brief.select(F.size("words").alias("n")).distinct().collect()]
+    hashed = docs.select("doc_id", F.transform(plain_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    found = [
+        hashed.select("doc_id", F.explode(F.array_distinct(_windows("words", n))).alias("window")).join(
+            small(brief.filter(F.size("words") == n).select("item_id", F.xxhash64(*[F.xxhash64(F.col("words")[k]) for k in range(n)]).alias("window"))),
+            "window",
+        )
+        for n in lengths
+    ]
+    pairs = functools.reduce(DataFrame.unionByName, found) if found else docs.join(items, F.lit(False))
+    one = F.lit(1).cast("long")
+    return pairs.select("doc_id", "item_id").distinct().select(
+        "doc_id", "item_id", one.alias("windows"), one.alias("item_windows"), F.lit(1.0).alias("coverage")
     )
 
 

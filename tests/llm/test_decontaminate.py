@@ -44,6 +44,13 @@ def test_equal_numbers_may_change_apart(table):
     assert found(table, rows, [(1, item), (2, short)]) == {(1, 1), (2, 2)}
 
 
+def test_finds_items_without_usable_templates(table):
+    items = [(1, "What is 7 + 5?"), (2, "Sort 14, 3, 27, 9, 81, 6 and 50."), (3, "Ask Tom, Ann, Bob, Eve, Max."), (4, "Why?"), (5, " ?"), (6, "")]
+    rows = [(10 * i, FILLER + text + " " + FILLER, "") for i, text in items]
+    rows += [(70, "What is 7 + 6? Sort 15, 4, 28, 8, 82, 7 and 51. Ask Jim, Amy, Rob, Eva, Mia.", ""), (80, "", ""), (90, None, "")]
+    assert found(table, rows, items) == {(10, 1), (20, 2), (30, 3), (40, 4)}
+
+
 def test_empty_tables(table):
     assert found(table, []) == set()
     docs = table([(1, ITEMS[1][1])], "doc_id long, text string")
