@@ -7,9 +7,10 @@ every vector it meets, and stops when the k-th score beats the best score that a
 unseen vector could still have.  The blocks' top lists are merged.
 
 Queries and candidates both go to tasks in blocks, so no task holds either whole.
-Vectors that are null, or hold a null or non-finite component, take no part; where
-lengths differ, missing components count as 0.  Rows that repeat an id count once,
-with the smallest vector.  Equal scores go to the smaller id.
+Vectors that are null, have no id, or hold a null or non-finite component, take no part;
+where lengths differ, missing components count as 0.  Equal rows count once.  Different
+vectors under one id are candidates of their own, and as queries each gets its own ranks.
+Equal scores go to the smaller id.
 """
 
 from __future__ import annotations
@@ -32,38 +33,42 @@ def quantised(vectors: DataFrame) -> DataFrame:
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(number(x)) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(number(x) * 256))
     return (
-        vectors.filter(F.col("embedding").isNotNull() & usable)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(whole).alias("vector"))
+        vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
+        .select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector")).distinct()
     )
 
 
 def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): for each of ``queries`` its ``k`` best among
-    ``candidates``, itself excepted.  Both are (vec_id, embedding)."""
+    ``candidates``, those of its own id excepted.  Both are (vec_id, embedding)."""
     queries = materialize(quantised(queries), "queries")
     candidates = materialize(quantised(candidates), "candidates")
     rows = -(-candidates.count() // CANDIDATE_BLOCK) or 1
     columns = -(-queries.count() // QUERY_BLOCK) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
     blocks = (
         candidates.withColumn("row", own(rows)).withColumn("column", every(columns)).withColumn("query", F.lit(False))
-        .unionByName(queries.withColumn("column", own(columns)).withColumn("row", every(rows)).withColumn("query", F.lit(True)))
+        .withColumn("key", F.lit(0).cast("long"))
+        .unionByName(queries.withColumn("key", F.xxhash64("vector")).withColumn("column", own(columns)).withColumn("row", every(rows)).withColumn("query", F.lit(True)))
     )
 
     def search(table: pa.Table) -> pa.Table:
         is_query = table.column("query").to_numpy()
         ids = table.column("vec_id").to_numpy()
         matrix = _matrix(table.column("vector").combine_chunks())
-        found = list(top_scores(ids[is_query], matrix[is_query], ids[~is_query], matrix[~is_query], k))
-        query, vec, score = zip(*found) if found else ([], [], [])
+        labels = list(zip(ids[is_query].tolist(), table.column("key").to_numpy()[is_query].tolist()))
+        found = list(top_scores(ids[is_query], matrix[is_query], ids[~is_query], matrix[~is_query], k, labels))
+        label, vec, score = zip(*found) if found else ([], [], [])
+        query, key = zip(*label) if found else ([], [])
         return pa.table({
-            "query_id": pa.array(query, pa.int64()), "vec_id": pa.array(vec, pa.int64()), "score": pa.array(score, pa.int64())
+            "query_id": pa.array(query, pa.int64()), "key": pa.array(key, pa.int64()),
+            "vec_id": pa.array(vec, pa.int64()), "score": pa.array(score, pa.int64()),
         })
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
     return (
-        blocks.groupBy("row", "column").applyInArrow(search, "query_id long, vec_id long, score long")
+        blocks.groupBy("row", "column").applyInArrow(search, "query_id long, key long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
@@ -78,8 +83,10 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return out.astype(np.float64) if largest * largest * max(1, out.shape[1]) < 2**53 else out
 
 
-def top_scores(query_ids, queries, ids, vectors, k):
-    """Yields (query id, vector id, score) of each query's best in one block."""
+def top_scores(query_ids, queries, ids, vectors, k, labels=None):
+    """Yields (query id, vector id, score) of each query's best in one block; with
+    ``labels``, the query's label in place of its id."""
+    labels = query_ids.tolist() if labels is None else labels
     total, dims = vectors.shape
     if not total or not len(queries):
         return
@@ -97,7 +104,7 @@ def top_scores(query_ids, queries, ids, vectors, k):
     for number, (query_id, query) in enumerate(zip(query_ids.tolist(), queries)):
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         seen = np.zeros(total, bool)
-        own = np.searchsorted(ids, query_id)
+        own, after_own = np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, side="right")
         places, scores = np.empty(0, np.int64), np.empty(0, vectors.dtype)
         read = 0
         for step, depth in enumerate(depths):
@@ -108,8 +115,8 @@ def top_scores(query_ids, queries, ids, vectors, k):
                 met[:] = True
             new = np.flatnonzero(met & ~seen)
             seen, read = met, depth
-            if own < total and ids[own] == query_id:
-                new = new[new != own]
+            if own < after_own:
+                new = new[(new < own) | (new >= after_own)]
             places = np.concatenate([places, new])
             scores = np.concatenate([scores, vectors[new] @ query])
             best = np.lexsort((places, -scores))[:k] if len(scores) <= 64 else _best(places, scores, k)
@@ -118,7 +125,7 @@ def top_scores(query_ids, queries, ids, vectors, k):
             if len(scores) == k and scores[-1] > bounds[number, step] or seen.all():
                 break
         for place, score in zip(places.tolist(), scores.tolist()):
-            yield query_id, int(ids[place]), int(score)
+            yield labels[number], int(ids[place]), int(score)
 
 
 def _best(places: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:

@@ -41,3 +41,11 @@ def test_stops_early_when_one_vector_leads():
     vectors[:6] = 100
     found = list(nearest.top_scores(np.array([-1]), np.array([[1.0, 1.0, 1.0]]), np.arange(5000), vectors, 5))
     assert found == [(-1, i, 300) for i in range(5)]
+
+
+def test_missing_and_repeated_ids(table):
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (None, [9.0, 9.0]), (None, [8.0, 0.0]), (3, [0.0, 1.0]), (3, [1.0, 0.0])]
+    vectors = table(rows, "vec_id long, embedding array<float>")
+    best = lambda query: sorted((r.rank, r.vec_id, r.score) for r in nearest.nearest_vectors(vectors.filter(query), vectors, 2).collect())
+    assert best("vec_id = 1") == [(1, 2, 3 * 256**2), (2, 2, 2 * 256**2)]
+    assert best("vec_id = 3") == [(1, 1, 0), (1, 2, 3 * 256**2), (2, 2, 0), (2, 2, 2 * 256**2)]
