@@ -14,7 +14,8 @@ the assistants' texts alone.
 
 Null roles, texts and scores count as empty or 0.  A message whose parent is missing is
 a root; messages in a circle lead nowhere and are left out.  Repeated turns of a
-conversation all stay, in a fixed order.  Equal scores prefer the smaller last id.
+conversation all stay, in a fixed order.  Those without a conversation or tree id form
+one together.  Equal scores prefer the smaller last id.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ def reply_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     """(tree_id, path_rank, path): message ids from the root to a last message, for the
     ``keep`` best paths of each tree.  ``messages`` is (tree_id, message_id, parent_id,
     score)."""
-    nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
+    # Joins match structs that hold a null, but not nulls.
+    nodes = messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     # A step leads from a message to an ancestor, over the messages in between.
     steps = materialize(
@@ -92,7 +94,7 @@ def reply_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     best = Window.partitionBy("tree_id").orderBy(F.desc("total"), F.element_at("path", -1))
     return (
         done.withColumn("path_rank", F.row_number().over(best)).filter(F.col("path_rank") <= keep)
-        .select("tree_id", "path_rank", "path")
+        .select("tree_id.tree_id", "path_rank", "path")
     )
 
 
@@ -101,9 +103,10 @@ def format_conversations(messages: DataFrame, keep: int = 1) -> DataFrame:
     ``loss_spans`` are the (start, end) of the texts to learn, in code points."""
     messages = materialize(messages, "messages")
     turns = (
-        reply_paths(messages, keep).select("tree_id", "path_rank", F.posexplode("path").alias("place", "message_id"))
-        .join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
-        .groupBy("tree_id", "path_rank").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+        reply_paths(messages, keep).select(F.struct("tree_id").alias("tree"), "path_rank", F.posexplode("path").alias("place", "message_id"))
+        .join(messages.select(F.struct("tree_id").alias("tree"), "message_id", "role", "text"), ["tree", "message_id"])
+        .groupBy("tree", "path_rank").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+        .select("tree.tree_id", "path_rank", "turns")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

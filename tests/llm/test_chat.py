@@ -35,3 +35,9 @@ def test_digests_cover_all_turns(table):
     assert (found[1].loss_chars, found[1].loss_sha256) == (5, digest("b\\###"))
     assert (found[2].n_turns, found[2].loss_chars, found[3].n_turns) == (2, 0, 1)
     assert chat.format_conversations(chat.threaded(turns.filter("conv_id > 5"))).count() == 0
+
+
+def test_turns_without_an_id_form_one_conversation(table):
+    turns = table([(None, 2, "assistant", "b"), (None, 1, "user", "a"), (1, 1, "user", "c")], "conv_id long, turn long, role string, text string")
+    found = {r.tree_id: chat.parse_turns(r.formatted) for r in chat.format_conversations(chat.threaded(turns)).collect()}
+    assert found == {None: [("user", "a"), ("assistant", "b")], 1: [("user", "c")]}
