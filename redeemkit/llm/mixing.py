@@ -48,6 +48,15 @@ def source_targets(sizes: dict, weights: dict, share: float, most: float = MOST_
     return targets
 
 
+def whole_slots(exact: np.ndarray) -> np.ndarray:
+    """Each source's slots, rounded up or down so that the sums over the sources in order
+    stay right: many sources of less than half a slot each still get their share."""
+    exact = np.round(exact, 6)
+    whole = np.floor(exact)
+    carried = np.floor(np.cumsum(exact - whole) + 0.5)
+    return (whole + np.diff(carried, prepend=0)).astype(np.int64)
+
+
 def draw_slots(slots: np.ndarray, per_shard: int, seed: int) -> np.ndarray:
     """Slots of each source (column) in each shard (row): multinomial draws that
     add up to ``slots``."""
@@ -100,7 +109,7 @@ def mixture(docs: DataFrame, weigh, share: float = 1.5, seed: int = 17) -> tuple
     sizes = {s: totals[s][0] for s in names}
     targets = source_targets(sizes, dict(zip(names, weigh(names))), share)
     blocks = {s: -(-sizes[s] // BLOCK_WORDS) for s in names}
-    slots = np.array([round(targets[s] * blocks[s] / sizes[s]) if sizes[s] else 0 for s in names], np.int64)
+    slots = whole_slots(np.array([targets[s] * blocks[s] / sizes[s] if sizes[s] else 0.0 for s in names]))
     drawn = draw_slots(slots, SHARD_WORDS // BLOCK_WORDS, seed)
     before = np.cumsum(drawn, axis=0) - drawn
     sources = spark.createDataFrame(

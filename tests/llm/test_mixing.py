@@ -21,6 +21,11 @@ def test_permutation_takes_every_number_once(count):
     assert count < 64 or results[0] != results[1]
 
 
+def test_tiny_sources_get_their_share():
+    assert mixing.whole_slots(np.full(1000, 0.4)).sum() == 400
+    assert mixing.whole_slots(np.array([0.5, 2.0, 1.0, 0.0, 0.5])).tolist() == [1, 2, 1, 0, 0]
+
+
 def test_draws_add_up():
     slots = np.array([5000, 0, 70, 900])
     drawn = mixing.draw_slots(slots, 1000, 1)
