@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit.llm import (
-    decontaminate, language, mixing, nearest, secret_scan, similar, token_files, toxicity, warc,
+    decontaminate, infill, language, mixing, nearest, secret_scan, similar, token_files, toxicity, warc,
 )
 from redeemkit.sources.tables import read_table
 
@@ -107,3 +107,8 @@ def cycled_weights(sources: list) -> list[int]:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a weighted mixture of the sources takes."""
     return mixing.taken_words(read_table(spark, tables_dir, "documents"), cycled_weights)
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turns all documents into fill-in-the-middle samples and restores them from these."""
+    return infill.sample_digests(infill.fill_in_middle(read_table(spark, tables_dir, "documents")))
