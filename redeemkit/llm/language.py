@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 from redeemkit.llm.words import text_chunks
 
 DIMENSIONS = 1024
+# Texts, and different trigrams, whose counts are held as one matrix.
+TEXTS_AT_ONCE, TRIGRAMS_AT_ONCE = 512, 8192
 UNDETERMINED = "und"
 
 
@@ -39,11 +41,27 @@ def _is_letter() -> np.ndarray:
 
 @functools.lru_cache(maxsize=20_000)
 def _letter_vector(code: int) -> np.ndarray:
-    return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
+    return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.int8) * 2 - 1
+
+
+def _trigram_vectors(trigrams: np.ndarray) -> np.ndarray:
+    bound = np.ones((len(trigrams), DIMENSIONS), np.int8)
+    for place, shift in enumerate((42, 21, 0)):
+        letters, which = np.unique((trigrams >> shift) & 0x1FFFFF, return_inverse=True)
+        bound *= np.roll(np.stack([_letter_vector(int(c)) for c in letters]), place, axis=1)[which]
+    return bound.astype(np.float32)
 
 
 def text_vectors(texts: pa.Array) -> np.ndarray:
     """One unit vector per text; zeros for a text without letters."""
+    groups = [_summed_vectors(texts.slice(i, TEXTS_AT_ONCE)) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    vectors = np.concatenate([np.zeros((0, DIMENSIONS), np.float32), *groups])
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def _summed_vectors(texts: pa.Array) -> np.ndarray:
+    """The sum of each text's trigram vectors, added up in slices of the trigrams, so that
+    memory doesn't grow with how many different ones there are."""
     lowered = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
     lengths = pc.utf8_length(lowered).to_numpy(zero_copy_only=False) + 1
     joined = "\n" + "\n".join(lowered.to_pylist()) + "\n"
@@ -56,17 +74,16 @@ def text_vectors(texts: pa.Array) -> np.ndarray:
     keep[1:] |= letter[:-1]
     codes, owners = codes[keep], owners[keep]
     middle = np.flatnonzero(codes[1:-1]) + 1
-    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
-    if not len(middle):
-        return vectors
     trigrams, distinct = pd.factorize((codes[middle - 1] << 42) | (codes[middle] << 21) | codes[middle + 1])
-    bound = np.ones((len(distinct), DIMENSIONS), np.float32)
-    for place, shift in enumerate((42, 21, 0)):
-        letters, which = np.unique((distinct >> shift) & 0x1FFFFF, return_inverse=True)
-        bound *= np.stack([np.roll(_letter_vector(int(c)), place) for c in letters])[which]
-    counts = np.bincount(owners[middle] * len(distinct) + trigrams, minlength=len(texts) * len(distinct))
-    vectors = counts.reshape(len(texts), -1).astype(np.float32) @ bound
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    order = np.argsort(trigrams.astype(np.uint16) if len(distinct) <= 1 << 16 else trigrams, kind="stable")
+    trigrams, owners = trigrams[order], owners[middle][order]
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(distinct), TRIGRAMS_AT_ONCE):
+        bound = _trigram_vectors(distinct[first: first + TRIGRAMS_AT_ONCE])
+        a, b = np.searchsorted(trigrams, (first, first + len(bound)))
+        counts = np.bincount(owners[a:b] * len(bound) + trigrams[a:b] - first, minlength=len(texts) * len(bound))
+        vectors += counts.reshape(len(texts), -1).astype(np.float32) @ bound
+    return vectors
 
 
 def language_profiles(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> dict[str, np.ndarray]:

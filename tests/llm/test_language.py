@@ -1,3 +1,6 @@
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -38,3 +41,26 @@ def test_vectors_ignore_neighbours_and_case():
     among = language.text_vectors(pa.array(["x" * 5000, "STRAßE", None, "日本語"]))
     assert abs(float(alone[0] @ among[1]) - 1) < 1e-5
     assert not among[2].any() and among[3].any()
+
+
+def _summed(text):
+    """The text's vector, trigram by trigram."""
+    total = np.zeros(language.DIMENSIONS)
+    padded = f"\0{text}\0"
+    for trigram in zip(padded, padded[1:], padded[2:]):
+        total += np.prod([np.roll(language._letter_vector(ord(c)), k) for k, c in enumerate(trigram)], axis=0)
+    return total / np.linalg.norm(total)
+
+
+def test_many_different_trigrams_need_little_memory():
+    draw = np.random.default_rng(1)
+    chinese = lambda n: "".join(map(chr, draw.integers(0x4E00, 0x9FA5, n)))
+    short, long = [chinese(33) for _ in range(2000)], chinese(60_000)
+    tracemalloc.start()
+    vectors = language.text_vectors(pa.array([*short, long]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
+    for i in (0, 1999):
+        assert abs(float(vectors[i] @ _summed(short[i])) - 1) < 1e-5
+    assert abs(np.linalg.norm(vectors[2000]) - 1) < 1e-5
