@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
@@ -50,6 +51,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Lets the session pass rows to Python in batches of at most ``size`` bytes (or one
+    row).  Spark counts 10,000 rows otherwise, which for long texts is too much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cuts a batch between rows so that each piece holds about 1 MB of text
     (one text, if that is longer)."""
