@@ -8,14 +8,17 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from redeemkit.streaming import jobs as streaming_jobs
-from redeemkit.plans import feature_jobs, ingest, models, profiles, samples
+from redeemkit.streaming import receipts
+from redeemkit.plans import feature_jobs, ingest, insights, models, profiles, samples
 
-JOB_MODULES = (samples, feature_jobs, ingest, profiles, models, streaming_jobs)
+JOB_MODULES = (samples, feature_jobs, ingest, profiles, insights, models, streaming_jobs, receipts)
+# What a job may read: a folder of tables, or CSV files.
+INPUTS = ("tables_dir", "csv_path")
 
 
 def jobs() -> dict:
-    """Every job: a public function of ``(spark, tables_dir, ...)`` returning a
-    DataFrame, in the job modules."""
+    """Every job: a public function of ``(spark, tables_dir, ...)``, or of a path of CSV
+    files, returning a DataFrame, in the job modules."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -23,7 +26,7 @@ def jobs() -> dict:
             is_job = (
                 fn.__module__ == module.__name__
                 and not name.startswith("_")
-                and list(sig.parameters)[:2] == ["spark", "tables_dir"]
+                and list(sig.parameters)[:2] in [["spark", name] for name in INPUTS]
                 and sig.return_annotation in ("DataFrame", DataFrame)
             )
             if is_job:
@@ -34,7 +37,7 @@ def jobs() -> dict:
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="redeemkit", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("tables_dir", nargs="?", help="folder holding {table}.parquet")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding {table}.parquet, or the CSV files of a job that reads these")
     parser.add_argument("--output", help="write the job's result here as Parquet")
     parser.add_argument("--job-folder", help="folder for the files, tables and checkpoints that the job itself "
                         "keeps; give the same one again to resume a stream or add to a stored table")

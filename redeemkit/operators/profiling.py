@@ -7,7 +7,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -190,27 +190,34 @@ def redemption_rates_by(log: DataFrame, key: str) -> DataFrame:
 DISTANCE_BANDS = [str(band) for band in range(11)]
 
 
-def discount_kind_rates(log: DataFrame) -> DataFrame:
-    """Redemption rate by form of discount and distance band.
-
-    A discount is a ``rate`` (0.9: pay this share), ``spend_save`` (20:5: 5 off a
-    spend of 20), ``missing``, or ``junk`` for any other text; a distance is one of
-    the bands 0 to 10, ``missing`` or ``junk``.  Nothing is trimmed.
-    """
-    discount, distance = F.col("discount_rate"), F.col("distance")
-    kind = (
+def discount_kind() -> Column:
+    """The form of a discount: a ``rate`` (0.9: pay this share), ``spend_save`` (20:5: 5
+    off a spend of 20), ``missing``, or ``junk`` for any other text.  Nothing is trimmed."""
+    discount = F.col("discount_rate")
+    return (
         F.when(~is_present("discount_rate"), F.lit("missing"))
         .when(discount.rlike("\\A0\\.[0-9]+\\z"), F.lit("rate"))
         .when(discount.rlike("\\A[0-9]+:[0-9]+\\z"), F.lit("spend_save"))
         .otherwise(F.lit("junk"))
+        .alias("discount_kind")
     )
-    band = (
+
+
+def distance_band() -> Column:
+    """A distance band, 0 to 10, ``missing``, or ``junk`` for any other text."""
+    distance = F.col("distance")
+    return (
         F.when(~is_present("distance"), F.lit("missing"))
         .when(distance.isin(DISTANCE_BANDS), distance)
         .otherwise(F.lit("junk"))
+        .alias("distance_band")
     )
+
+
+def discount_kind_rates(log: DataFrame) -> DataFrame:
+    """Redemption rate by form of discount and distance band."""
     receipts = log.where(has_coupon())
-    return receipts.groupBy(kind.alias("discount_kind"), band.alias("distance_band")).agg(
+    return receipts.groupBy(discount_kind(), distance_band()).agg(
         F.count(F.lit(1)).alias("receipts"),
         F.count_if(redeemed()).alias("redemptions"),
         (F.count_if(redeemed()).cast("double") / F.count(F.lit(1))).alias("redemption_rate"),

@@ -54,6 +54,14 @@ def string_schema(columns) -> T.StructType:
 OFFLINE_SCHEMA = string_schema(OFFLINE_COLUMNS)
 REQUEST_SCHEMA = string_schema(REQUEST_COLUMNS)
 ONLINE_SCHEMA = string_schema(ONLINE_COLUMNS)
+DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType(), True),
+        T.StructField("receipt_id", T.LongType(), True),
+        T.StructField("revision", T.IntegerType(), True),
+        *OFFLINE_SCHEMA.fields,
+    ]
+)
 LANDED_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType(), True),
@@ -109,7 +117,3 @@ MERCHANT_COUNT_FILES = LandedKind(
     MERCHANT_COUNTS,
 )
 LANDED_KINDS = (OFFLINE_FILES, REQUEST_FILES, USER_COUNT_FILES, MERCHANT_COUNT_FILES)
-# Online-log CSV files: a header line and the seven online columns.
-ONLINE_FILES = LandedKind(
-    "online", "landing/online/", ONLINE_COLUMNS, ",".join(ONLINE_COLUMNS), True
-)

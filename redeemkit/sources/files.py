@@ -25,7 +25,6 @@ from redeemkit.schemas import (
     MERCHANT_COUNTS,
     OFFLINE_COLUMNS,
     OFFLINE_FILES,
-    ONLINE_FILES,
     REQUEST_FILES,
     SUBMISSION_COLUMNS,
     USER_COUNT_FILES,
@@ -47,17 +46,20 @@ def write_csv_lines(
 ) -> None:
     """Writes ``columns`` of ``df`` as comma-separated lines in ``.csv`` files.
 
-    ``header`` puts the column names, or the given ones, first; that needs a single
-    file.  ``quoted`` puts values that a comma or line break would tear into quotes.
+    ``header`` puts the column names, or the given ones, first in each file.  ``quoted``
+    puts values that a comma or line break would tear into quotes.
     """
-    if header and not single_file:
-        raise ValueError("a header needs a single file")
     spark = df.sparkSession
     out = df.select(csv_line(columns, missing, quoted).alias("value"))
     if single_file:
         out = out.repartition(1)
     if header:
         first = ",".join(columns if header is True else header)
+    if header and not single_file and not df.isEmpty():
+        # Numbers of rows start anew in each partition, and so in each file.
+        starts = F.monotonically_increasing_id() % (1 << 33) == 0
+        out = out.select(F.when(starts, F.concat(F.lit(first + "\n"), "value")).otherwise(F.col("value")).alias("value"))
+    elif header:
         names = spark.createDataFrame([(first,)], "value string").coalesce(1)
         out = names.union(out).coalesce(1)
     out.write.mode(mode).option("compression", "none").text(path)
@@ -127,8 +129,16 @@ def read_offline_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_online_log(spark: SparkSession, path: str) -> DataFrame:
-    """The online activity log from CSV files with its header line."""
-    return read_csv_records(spark, path, ONLINE_FILES)
+    """The online activity log from CSV files, with the columns that their headers name.
+
+    Fails if there is no ``user_id`` or ``merchant_id`` among them.  Lines with another
+    number of fields than the header are left out.
+    """
+    log = read_headed_csv(spark, path, mode="DROPMALFORMED", columnPruning=False)
+    absent = [c for c in ("user_id", "merchant_id") if c not in log.columns]
+    if absent:
+        raise ValueError(f"the header of {path} names no {' and no '.join(absent)}, only {', '.join(log.columns) or 'nothing'}")
+    return log
 
 
 def read_scoring_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -143,10 +153,10 @@ def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_records(spark, path, OFFLINE_FILES).select(*OFFLINE_COLUMNS)
 
 
-def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_headed_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """CSV files with a header line and quoted values, as text columns by name; an
     unquoted or quoted ``null`` is missing.  Quoted line breaks keep a file in one task."""
-    return spark.read.csv(
+    return spark.read.options(**options).csv(
         path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"',
         nullValue=MISSING_TOKEN, emptyValue="", enforceSchema=False,
     )

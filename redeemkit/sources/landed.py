@@ -148,10 +148,10 @@ def file_audit(lines: DataFrame, kinds=LANDED_KINDS) -> DataFrame:
     """Per landed file: line counts by outcome and whether it copies another file.
 
     Copies are found without comparing file pairs: each file gets a
-    fingerprint (line count and two XORs of 64-bit hashes of
-    ``(line_no, line)``); files sharing a fingerprint are then checked line by
-    line against the group's first file, so a hash collision cannot make a
-    false copy.
+    fingerprint (line count and two sums of 64-bit hashes of ``(line_no, line)``,
+    which count a repeated row as often as it occurs); files sharing a fingerprint
+    are then checked line by line against the group's first file, so a hash
+    collision cannot make a false copy.
     """
     c = classify_lines(lines, kinds)
     per_file = materialize(c.groupBy("file_name").agg(
@@ -159,8 +159,8 @@ def file_audit(lines: DataFrame, kinds=LANDED_KINDS) -> DataFrame:
         F.count_if(F.col("outcome") == HEADER).alias("header_lines"),
         F.count_if(F.col("outcome") == ACCEPTED).alias("accepted_lines"),
         F.count_if(~F.col("outcome").isin(ACCEPTED, HEADER)).alias("rejected_lines"),
-        F.bit_xor(F.xxhash64("line_no", "line")).alias("fp1"),
-        F.bit_xor(F.xxhash64(F.lit("copy"), "line", "line_no")).alias("fp2"),
+        F.sum(F.xxhash64("line_no", "line").cast("decimal(20)")).alias("fp1"),
+        F.sum(F.xxhash64(F.lit("copy"), "line", "line_no").cast("decimal(20)")).alias("fp2"),
     ), "landed-files")
     group = Window.partitionBy("lines", "fp1", "fp2")
     candidates = materialize(
@@ -175,25 +175,17 @@ def file_audit(lines: DataFrame, kinds=LANDED_KINDS) -> DataFrame:
     names = F.octet_length("file_name") + F.octet_length("representative")
     if (candidates.agg(F.sum(names)).first()[0] or 0) <= broadcast_bytes(lines.sparkSession):
         candidates = F.broadcast(candidates)
-    # Line-by-line check of each candidate against its representative.
-    member_lines = lines.join(candidates, "file_name").select(
-        "file_name", "representative", "line_no", F.col("line").alias("member_line")
-    )
-    representatives = candidates.select(F.col("representative").alias("file_name")).distinct()
-    rep_lines = lines.join(representatives, "file_name", "left_semi").select(
-        F.col("file_name").alias("representative"),
-        "line_no",
-        F.col("line").alias("rep_line"),
+    # Line-by-line check of each candidate against its representative: the same text must
+    # occur as often at the same place.
+    counted = lines.join(candidates, "file_name").groupBy("representative", "file_name", "line_no", "line").agg(
+        F.count(F.lit(1)).alias("copies")
     )
+    alike = Window.partitionBy("representative", "line_no", "line", "copies")
+    also_there = F.max(F.col("file_name") == F.col("representative")).over(alike)
     verified = (
-        member_lines.join(rep_lines, ["representative", "line_no"], "left")
-        .groupBy("file_name", "representative")
-        .agg(
-            F.count_if(
-                ~F.col("member_line").eqNullSafe(F.col("rep_line"))
-            ).alias("mismatches")
-        )
-        .where((F.col("mismatches") == 0) & (F.col("file_name") != F.col("representative")))
+        counted.withColumn("also_there", also_there)
+        .groupBy("file_name", "representative").agg(F.every("also_there").alias("same"))
+        .where(F.col("same") & (F.col("file_name") != F.col("representative")))
     )
     copies = verified.select("file_name").union(
         verified.select(F.col("representative").alias("file_name"))

@@ -16,32 +16,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from redeemkit.sources.staging import complete_versions, remove_own, version_path
+from redeemkit.sources.staging import complete_versions, materialize, remove_own, staging_path, version_path
 
 KEPT_VERSIONS = 2
 
 
 def upsert_changes(
-    counts: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str], available_now: bool = True
+    counts: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str], available_now: bool = True, publish=None
 ):
     """Starts the stream that keeps the table in ``table_path`` current.
 
     Without ``keys`` the table is one running row.  The last two versions are kept;
-    older ones are removed by the run that wrote them.
+    older ones are removed by the run that wrote them.  ``publish(changed, stored, batch_id)``
+    sees each batch's changed rows beside the table before it; a replayed batch calls it
+    again with the same.
     """
     written = []
     values = [c for c in counts.columns if c not in keys]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select("*", F.lit(True).alias("_changed"))
         earlier = [n for n in complete_versions(spark, table_path) if n < batch_id]
+        stored = spark.createDataFrame([], counts.schema)
         if earlier:
             stored = spark.read.schema(counts.schema).parquet(version_path(table_path, max(earlier)))
+        if publish:
+            held = staging_path(spark, "changed")
+            batch = materialize(batch, path=held)
+            publish(batch, stored, batch_id)
+        changed = batch.select("*", F.lit(True).alias("_changed"))
+        if earlier:
             changed = changed.unionByName(stored.select("*", F.lit(False).alias("_changed")))
         latest = changed.groupBy(*keys).agg(F.max_by(F.struct(*values), "_changed").alias("latest"))
         target = version_path(table_path, batch_id)
         latest.select(*keys, "latest.*").write.mode("overwrite").parquet(target)
+        if publish:
+            remove_own(spark, held)
         written.append(target)
         if len(written) > KEPT_VERSIONS:
             remove_own(spark, written.pop(0))

@@ -11,10 +11,12 @@ from pyspark.sql.window import Window
 from helpers import as_bag, spark_rows
 from redeemkit import cli
 from redeemkit.operators import features, segments
+from redeemkit.operators.deliveries import merge_deliveries
+from redeemkit.schemas import DELIVERY_SCHEMA, REQUEST_SCHEMA
 from redeemkit.sources import landed
 from redeemkit.sources.staging import complete_versions, version_path
-from redeemkit.sources.tables import read_landed_lines, read_offline_records, read_online_records
-from redeemkit.streaming import jobs
+from redeemkit.sources.tables import read_landed_lines, read_offline_records, read_online_records, read_receipt_deliveries
+from redeemkit.streaming import jobs, receipts
 
 
 def land_in_parts(spark, source_dir, name, df, order, parts):
@@ -140,3 +142,39 @@ def test_request_scoring_keeps_its_model_across_restarts(spark, small, scratch_d
     keyed = features.attach_counts(keyed, spark.read.parquet(f"{folder}/merchants"), "merchant_id", MERCHANT_COUNTS)
     want = forest.propensity(model, keyed, out="prob").select(*final.columns)
     assert as_bag(spark_rows(final)) == as_bag(spark_rows(want))
+
+
+def test_receipts_merge_alike_in_any_batches(spark, small, scratch_dir):
+    deliveries = read_receipt_deliveries(spark, small)
+    land = land_in_parts(spark, scratch_dir, "receipt_deliveries", deliveries, F.xxhash64("delivery_id"), 4)
+    out = f"{scratch_dir}/out"
+    for files in (1, 2, 1):
+        land(files)
+        final = receipts.receipt_merge_stream(spark, scratch_dir, out, max_files_per_trigger=1)
+    merged = merge_deliveries(deliveries)
+    assert as_bag(spark_rows(final)) == as_bag(spark_rows(merged))
+    # The published changes lead from no purchase to the last known purchase day.
+    moves = spark.read.parquet(f"{out}/purchase_days").orderBy("receipt_id", "batch_id").collect()
+    days = {}
+    for move in moves:
+        assert days.get(move.receipt_id) == move.old_date != move.new_date
+        days[move.receipt_id] = move.new_date
+    assert {k: v for k, v in days.items() if v} == {r.receipt_id: r.date for r in merged.where("date is not null").collect()}
+
+
+def test_requests_settle_once(spark, scratch_dir):
+    """Made-up requests and purchases, months apart, in batches of one file each."""
+    requests = [("u", "m", "c", "0.9", "1", day) for day in ("20160701", "20160701", "20160820", "20161101", "null")]
+    bought = [(1, "20160701", "20160720"), (2, "20160701", "20160716"), (3, "20160701", "20160703"), (4, "20160820", "null"), (5, "20161101", "20161102"), (6, "20161220", "20161221")]
+    delivered = [(i, i, 1, "u", "m", "c", "0.9", "1", received, date) for i, received, date in bought]
+    land_requests = land_in_parts(spark, scratch_dir, "coupon_requests", spark.createDataFrame(requests, REQUEST_SCHEMA), F.col("date_received"), 5)
+    land_deliveries = land_in_parts(spark, scratch_dir, "receipt_deliveries", spark.createDataFrame(delivered, DELIVERY_SCHEMA), F.col("delivery_id"), 6)
+    out = f"{scratch_dir}/out"
+    for r, d in ((1, 2), (1, 1), (3, 3)):
+        land_requests(r)
+        land_deliveries(d)
+        final = receipts.request_redemption_stream(spark, scratch_dir, out, max_files_per_trigger=1)
+    found = sorted(((r.date_received or "", r.first_purchase) for r in final.collect()), key=str)
+    assert found == sorted([("20160701", "20160703")] * 2 + [("20160820", None), ("20161101", "20161102"), ("", None)], key=str)
+    settled = sorted(r.date_received or "" for r in spark.read.parquet(f"{out}/settled").collect())
+    assert settled == ["", "20160701", "20160701", "20160820"]
