@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redeemkit.streaming import jobs as streaming_jobs
 from redeemkit.streaming import receipts
-from redeemkit.plans import feature_jobs, ingest, insights, models, profiles, samples
+from redeemkit.plans import feature_jobs, ingest, insights, models, profiles, samples, scores
 
-JOB_MODULES = (samples, feature_jobs, ingest, profiles, insights, models, streaming_jobs, receipts)
+JOB_MODULES = (samples, feature_jobs, ingest, profiles, insights, models, scores, streaming_jobs, receipts)
 # What a job may read: a folder of tables, or CSV files.
 INPUTS = ("tables_dir", "csv_path")
 

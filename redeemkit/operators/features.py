@@ -295,8 +295,9 @@ def _day(column: str):
     return F.when(F.col(column).rlike(_DAY), F.col(column))
 
 
-def counts_before_each_day(log: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """What was known of each ``key`` before each day on which it received a coupon.
+def counts_before_each_day(log: DataFrame, key: str, columns: Sequence[str], asked: DataFrame | None = None) -> DataFrame:
+    """What was known of each ``key`` before each day on which it received a coupon, or
+    before the days of ``asked`` (key, day) instead.
 
     A receipt is known from the day it was received; a purchase from its own day, or
     from the receipt's if that is later.  Events are added up per key and day first, so
@@ -305,29 +306,47 @@ def counts_before_each_day(log: DataFrame, key: str, columns: Sequence[str]) ->
     """
     sold_on = _day("date")
     receipts = log.where(has_coupon() & is_present(key)).select(
-        key, _day("date_received").alias("day"), F.lit(1).alias("coupons"), F.lit(0).alias("redemptions"), F.lit(0).alias("purchases")
+        key, _day("date_received").alias("day"), F.lit(1).alias("coupons"), F.lit(0).alias("redemptions"), F.lit(0).alias("purchases"),
+        F.lit(int(asked is None)).alias("asked"),
     )
     sales = log.where(bought() & is_present(key)).select(
         key, F.when(sold_on.isNotNull(), F.greatest(sold_on, _day("date_received"))).alias("day"),
-        F.lit(0).alias("coupons"), has_coupon().cast("int").alias("redemptions"), F.lit(1).alias("purchases"),
+        F.lit(0).alias("coupons"), has_coupon().cast("int").alias("redemptions"), F.lit(1).alias("purchases"), F.lit(0).alias("asked"),
     )
-    per_day = receipts.unionByName(sales).where(F.col("day").isNotNull()).groupBy(key, "day").agg(
-        *[F.sum(c).alias(c) for c in ("coupons", "redemptions", "purchases")]
+    events = receipts.unionByName(sales)
+    if asked is not None:
+        nothing = {c: F.lit(0) for c in ("coupons", "redemptions", "purchases")}
+        events = events.unionByName(asked.distinct().select(key, "day").withColumns({**nothing, "asked": F.lit(1)}))
+    per_day = events.where(F.col("day").isNotNull()).groupBy(key, "day").agg(
+        *[F.sum(c).alias(c) for c in ("coupons", "redemptions", "purchases", "asked")]
     )
     earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     known = [F.coalesce(F.sum(c.split("_")[1]).over(earlier), F.lit(0)).alias(c) for c in columns]
-    return per_day.select(F.concat("day", key).alias("known"), "coupons", *known).where("coupons > 0").drop("coupons")
+    return per_day.select(F.concat("day", key).alias("known"), "asked", *known).where("asked > 0").drop("asked")
+
+
+def _with_known_counts(rows: DataFrame, log: DataFrame, asked: bool = False) -> DataFrame:
+    """Adds the counts known before each row's ``date_received``; 0 if that is no day.
+    ``asked`` tells that the rows aren't the receipts of ``log``."""
+    for key, columns in (("user_id", USER_COUNTS), ("merchant_id", MERCHANT_COUNTS)):
+        days = rows.select(key, _day("date_received").alias("day")).dropna() if asked else None
+        known = materialize(counts_before_each_day(log, key, columns, days), "known-counts")
+        keyed = rows.withColumn("known", F.concat(_day("date_received"), key))
+        rows = attach_counts(keyed, known, "known", columns).drop("known")
+    return rows
 
 
 def point_in_time_table(log: DataFrame) -> DataFrame:
     """Training rows whose counts hold what was known on the days before the receipt's
     own, so no label is among its own features; 0 where the receipt has no valid day."""
     rows = labelled_receipts(log).select(*RECEIPT_KEYS, "label")
-    for key, columns in (("user_id", USER_COUNTS), ("merchant_id", MERCHANT_COUNTS)):
-        known = materialize(counts_before_each_day(log, key, columns), "known-counts")
-        keyed = rows.withColumn("known", F.concat(_day("date_received"), key))
-        rows = attach_counts(keyed, known, "known", columns).drop("known")
-    return rows.select(*RECEIPT_KEYS, *FEATURE_COLUMNS, "label")
+    return _with_known_counts(rows, log).select(*RECEIPT_KEYS, *FEATURE_COLUMNS, "label")
+
+
+def point_in_time_scoring(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Scoring rows by the same rule: what ``log`` made known before each request's day."""
+    rows = requests.select(*[normalized(c) for c in RECEIPT_KEYS])
+    return _with_known_counts(rows, log, asked=True).select(*RECEIPT_KEYS, *FEATURE_COLUMNS)
 
 
 def prior_user_counts(lines: DataFrame) -> DataFrame:
