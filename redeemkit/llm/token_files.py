@@ -25,6 +25,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,9 @@ MAX_CODE_BITS = 20
 STRETCH = 256
 BLOCK_TOKENS = 1 << 20
 NULL_ID = -1 - (1 << 62)
-# Words whose token ids a Python process remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+# Words whose token ids a Python process remembers before it starts afresh.  A dictionary
+# of 700,000 would take twice the room.
+REMEMBERED_WORDS = 640_000
 # Control characters that may stand between words in one call of the tokenizer.
 MARKS = "\x01\x02\x03\x04"
 
@@ -57,14 +59,17 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-@functools.lru_cache(maxsize=2)
-def _plain_tokenizer(path: str):
-    """The tokenizer for words of a-z alone, in which there is nothing to normalise."""
-    from tokenizers import Tokenizer, normalizers
+@contextmanager
+def _plain(tokenizer):
+    """Leaves out the tokenizer's normaliser: words of a-z alone hold nothing to normalise."""
+    from tokenizers import normalizers
 
-    tokenizer = Tokenizer.from_file(path)
+    own = tokenizer.normalizer
     tokenizer.normalizer = normalizers.Sequence([])
-    return tokenizer
+    try:
+        yield tokenizer
+    finally:
+        tokenizer.normalizer = own
 
 
 @functools.lru_cache(maxsize=2)
@@ -133,8 +138,10 @@ def _learn(words: set[str], known: dict[str, bytes], tokenizer_path: str, kind:
     new = list({*bare.values(), ".", ","}.difference(known))
     simple = [w for w in new if w.isascii() and w.isalpha()]
     other = [w for w in new if not (w.isascii() and w.isalpha())]
-    known.update(zip(simple, _pack_words(simple, _plain_tokenizer(tokenizer_path), kind)))
-    known.update(zip(other, _pack_words(other, _tokenizer(tokenizer_path), kind)))
+    tokenizer = _tokenizer(tokenizer_path)
+    with _plain(tokenizer):
+        known.update(zip(simple, _pack_words(simple, tokenizer, kind)))
+    known.update(zip(other, _pack_words(other, tokenizer, kind)))
     for word, stem in bare.items():
         if word not in known:
             known[word] = known[stem] + known[word[-1]] if len(word) > len(stem) else known[stem]
