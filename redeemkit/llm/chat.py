@@ -1,9 +1,9 @@
 """Chat formatting: reply trees become conversations in a training template.
 
 Messages form trees: each names the message it answers.  Iterative self-joins, whose
-steps double in length, collect the path from every last message up to its root.  The
-paths of a tree are ranked by the sum of their messages' scores, and the chosen ones
-are written as one text each::
+steps double in length, add up the scores from every last message up to its root.  The
+paths of a tree are ranked by these sums.  Only the chosen paths are then listed, by the
+same steps, and written as one text each::
 
     ### user: How are you? </turn>
     ### assistant: Fine. </turn>
@@ -14,7 +14,8 @@ the assistants' texts alone.
 
 Null roles, texts and scores count as empty or 0.  A message whose parent is missing is
 a root; messages in a circle lead nowhere and are left out.  Repeated turns of a
-conversation all stay, in a fixed order.  Those without a conversation or tree id form
+conversation all stay, in a fixed order.  Messages that share an id are one, with all
+their texts.  An empty table gives no texts.  Turns without a conversation or tree id form
 one together.  Equal scores prefer the smaller last id.
 """
 
@@ -50,52 +51,55 @@ def reply_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     """(tree_id, path_rank, path): message ids from the root to a last message, for the
     ``keep`` best paths of each tree.  ``messages`` is (tree_id, message_id, parent_id,
     score)."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "message_id")))
+    return (
+        _path_messages(messages, keep).groupBy("tree", "path_rank").agg(in_order.alias("path"))
+        .select("tree.tree_id", "path_rank", F.col("path.message_id").alias("path"))
+    )
+
+
+def _path_messages(messages: DataFrame, keep: int) -> DataFrame:
+    """(tree, path_rank, place, message_id): one row for each message of a chosen path.
+    The last one has place 0, those above it -1, -2 and so on."""
     # Joins match structs that hold a null, but not nulls.
-    nodes = messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
-    known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
-    # A step leads from a message to an ancestor, over the messages in between.
-    steps = materialize(
-        nodes.join(known, ["tree_id", "parent_id"], "left").select(
-            "tree_id", F.col("message_id").alias("at"), F.when(F.col("known"), F.col("parent_id")).alias("above"),
-            F.array("message_id").alias("over"), "score",
+    nodes = messages.groupBy(F.struct("tree_id").alias("tree"), "message_id").agg(
+        F.min("parent_id").alias("parent_id"), F.coalesce(F.max("score"), F.lit(0.0)).alias("score")
+    )
+    known = nodes.select("tree", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
+    # A step leads from a message to an ancestor, 1, 2, 4 ... messages above, and adds up
+    # the scores on the way.  One that has passed the root leads nowhere.
+    step = materialize(
+        nodes.join(known, ["tree", "parent_id"], "left").select(
+            "tree", F.col("message_id").alias("at"), F.when(F.col("known"), F.col("parent_id")).alias("above"), "score"
         ),
         "steps",
     )
-    answered = steps.select("tree_id", F.col("above").alias("at")).dropna().distinct()
-    open_paths = steps.join(answered, ["tree_id", "at"], "left_anti").select(
-        "tree_id", "at", F.array().cast("array<long>").alias("path"), F.lit(0.0).alias("total")
-    )
-    done, length, most = None, 1, steps.count()
-    while True:
-        longer = materialize(
-            open_paths.join(steps, ["tree_id", "at"]).select(
-                "tree_id", F.col("above").alias("at"), F.concat("over", "path").alias("path"),
-                (F.col("total") + F.col("score")).alias("total"),
-            ),
-            "paths",
+    steps, most = [step], step.count()
+    while 1 << len(steps) <= 2 * most and not step.filter("above is not null").isEmpty():
+        upper = step.select("tree", F.col("at").alias("above"), F.col("above").alias("top"), F.col("score").alias("plus"))
+        longer = step.filter("above is not null").join(upper, ["tree", "above"]).select(
+            "tree", "at", F.col("top").alias("above"), (F.col("score") + F.col("plus")).alias("score")
         )
-        ended = longer.filter("at is null")
-        done = ended if done is None else done.unionByName(ended)
-        open_paths = longer.filter("at is not null")
-        if length > most or open_paths.isEmpty():
-            break
-        upper = steps.select(
-            "tree_id", F.col("at").alias("above"), F.col("above").alias("top"), F.col("over").alias("more"), F.col("score").alias("plus")
+        step = materialize(longer.unionByName(step.filter("above is null")), "steps")
+        steps.append(step)
+
+    answered = steps[0].select("tree", F.col("above").alias("at")).dropna(subset=["at"]).distinct()
+    best = Window.partitionBy("tree").orderBy(F.desc("score"), "at")
+    found = (
+        step.filter("above is null").join(answered, ["tree", "at"], "left_anti")
+        .withColumn("path_rank", F.row_number().over(best)).filter(F.col("path_rank") <= keep)
+        .select("tree", "path_rank", "at", F.lit(0).cast("long").alias("place"))
+    )
+    # Each distance is a sum of steps of falling length, so every message is met once.
+    for k in reversed(range(len(steps) - 1)):
+        further = steps[k].filter("above is not null").select("tree", "at", "above")
+        both = F.array(
+            F.struct("at", "place"), F.struct(F.col("above").alias("at"), (F.col("place") - (1 << k)).alias("place"))
         )
-        steps = materialize(
-            steps.join(upper, ["tree_id", "above"], "left").select(
-                "tree_id", "at", F.col("top").alias("above"),
-                F.concat(F.coalesce("more", F.array().cast("array<long>")), "over").alias("over"),
-                (F.col("score") + F.coalesce("plus", F.lit(0.0))).alias("score"),
-            ),
-            "steps",
+        found = found.join(further, ["tree", "at"], "left").select(
+            "tree", "path_rank", F.inline(F.filter(both, lambda m: m["at"].isNotNull()))
         )
-        length *= 2
-    best = Window.partitionBy("tree_id").orderBy(F.desc("total"), F.element_at("path", -1))
-    return (
-        done.withColumn("path_rank", F.row_number().over(best)).filter(F.col("path_rank") <= keep)
-        .select("tree_id.tree_id", "path_rank", "path")
-    )
+    return found.withColumnRenamed("at", "message_id")
 
 
 def format_conversations(messages: DataFrame, keep: int = 1) -> DataFrame:
@@ -103,7 +107,7 @@ def format_conversations(messages: DataFrame, keep: int = 1) -> DataFrame:
     ``loss_spans`` are the (start, end) of the texts to learn, in code points."""
     messages = materialize(messages, "messages")
     turns = (
-        reply_paths(messages, keep).select(F.struct("tree_id").alias("tree"), "path_rank", F.posexplode("path").alias("place", "message_id"))
+        _path_messages(messages, keep)
         .join(messages.select(F.struct("tree_id").alias("tree"), "message_id", "role", "text"), ["tree", "message_id"])
         .groupBy("tree", "path_rank").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
         .select("tree.tree_id", "path_rank", "turns")

@@ -58,12 +58,14 @@ def token_shards(spark: SparkSession, tables_dir: str, tokenizer_path: str | Non
     return token_digests(read_table(spark, tables_dir, "documents"), tokenizer_path)
 
 
-def token_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def token_digests(
+    docs: DataFrame, tokenizer_path: str | None = None, remembered_words: int = token_files.REMEMBERED_WORDS
+) -> DataFrame:
     """Each document's place and checksum in freshly written token shards.  The
     tokenizer is ``word_bpe_49k.json`` in ``TOKENIZER_DIR`` unless given."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.read_token_files(
-        token_files.write_token_files(token_files.encode_texts(docs, path, END_OF_DOCUMENT))
+        token_files.write_token_files(token_files.encode_texts(docs, path, END_OF_DOCUMENT, remembered_words=remembered_words))
     )
 
 

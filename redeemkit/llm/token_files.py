@@ -78,12 +78,13 @@ def _remembered(path: str) -> dict[str, bytes]:
     return {}
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = True, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """(doc_id, n_tokens, ids): the ids of each text and then ``end_id``, packed as
     unsigned integers of 16 bits, or of 32 if the vocabulary needs them.
 
     ``by_word`` encodes each distinct word once and reuses it.  That is only right for
-    tokenizers that ignore case and white space and part words from punctuation.
+    tokenizers that ignore case and white space and part words from punctuation.  A Python
+    process keeps about ``remembered_words`` of them; fewer take less memory and more time.
     """
     kind = np.dtype("<u2" if _tokenizer(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4")
 
@@ -96,7 +97,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: boo
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 if by_word:
                     words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-                    if len(known) > REMEMBERED_WORDS:
+                    if len(known) > remembered_words:
                         known.clear()
                     _learn(set().union(*words).difference(known), known, tokenizer_path, kind)
                     packed = [b"".join(map(known.__getitem__, own)) + end for own in words]

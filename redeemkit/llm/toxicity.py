@@ -34,7 +34,9 @@ from redeemkit.llm.words import text_chunks
 
 FIT_DOCUMENTS = 1000
 TOXIC = 0.5
+# Learning cuts longer sentences into pieces of this many words; scoring never does.
 SENTENCE_WORDS = 100
+SIDE_BY_SIDE = 100
 BREAKS, END = ".!?\n", "\x1e"
 _TOKEN = re.compile(rf"[^\W_]+|[{BREAKS}{END}]")
 REMEMBERED_WORDS = 400_000
@@ -56,37 +58,54 @@ def features(word: str) -> tuple[str, ...]:
 
 def tokenise(texts: list[str]) -> list[str]:
     """Lower-case words and the breaks between sentences (``BREAKS``) and texts."""
-    return _TOKEN.findall(END.join(t.replace(END, " ") for t in texts).lower())
+    # The capital dotted i is the only letter that gets longer in lower case.
+    return _TOKEN.findall(END.join(t.replace(END, " ") for t in texts).replace("\u0130", "i").lower())
 
 
 def sentence_lengths(is_word: np.ndarray) -> np.ndarray:
-    """Words in each run between breaks; one above ``SENTENCE_WORDS`` counts as several."""
+    """Words in each run between breaks."""
     lengths = np.diff(np.flatnonzero(~np.r_[False, is_word, False])) - 1
-    lengths = lengths[lengths > 0]
-    if lengths.max(initial=0) > SENTENCE_WORDS:
-        pieces = -(-lengths // SENTENCE_WORDS)
-        cut = np.full(int(pieces.sum()), SENTENCE_WORDS)
-        cut[np.cumsum(pieces) - 1] = lengths - (pieces - 1) * SENTENCE_WORDS
-        lengths = cut
-    return lengths
+    return lengths[lengths > 0]
+
+
+def cut_lengths(lengths: np.ndarray, most: int) -> np.ndarray:
+    """``lengths`` with those above ``most`` cut into several."""
+    pieces = -(-lengths // most)
+    cut = np.full(int(pieces.sum()), most)
+    cut[np.cumsum(pieces) - 1] = lengths - (pieces - 1) * most
+    return cut
 
 
 def forward_backward(scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of the toxic tag for each word, and the expected number of moves
     between tags.  ``scores`` (log odds of the tag) has the sentences one after another;
-    all sentences advance together, the longest first."""
+    all sentences advance together, the longest first.  The few that go on after
+    ``SIDE_BY_SIDE`` words do so one by one."""
     order = np.argsort(-lengths, kind="stable")
     starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
     odds = np.exp(np.clip(scores, -30, 30))
     (s00, s01), (s10, s11) = np.exp(moves - moves.max()).tolist()
     # Shares of the toxic tag, given the words up to here and those after it.
     ahead, behind = odds / (1 + odds), np.full(len(scores), 0.5)
-    active = [int(np.searchsorted(-sizes, -t, "left")) for t in range(int(sizes.max(initial=0)))]
+    active = [int(np.searchsorted(-sizes, -t, "left")) for t in range(min(SIDE_BY_SIDE, int(sizes.max(initial=0))))]
     for t in range(1, len(active)):
         at = starts[: active[t]] + t
         a = ahead[at - 1]
         toxic = odds[at] * (s01 + (s11 - s01) * a)
         ahead[at] = toxic / (toxic + s00 + (s10 - s00) * a)
+    longer = int(np.searchsorted(-sizes, -SIDE_BY_SIDE, "left"))
+    for start, end in zip((starts[:longer] + SIDE_BY_SIDE).tolist(), (starts + sizes)[:longer].tolist()):
+        rest, a, b, after, before = odds[start:end].tolist(), float(ahead[start - 1]), 0.5, [], []
+        for o in rest:
+            toxic = o * (s01 + (s11 - s01) * a)
+            a = toxic / (toxic + s00 + (s10 - s00) * a)
+            after.append(a)
+        for o in reversed(rest):
+            clean, toxic = 1 - b, o * b
+            one = s10 * clean + s11 * toxic
+            b = one / (one + s00 * clean + s01 * toxic)
+            before.append(b)
+        ahead[start:end], behind[start - 1: end - 1] = after, before[::-1]
     for t in range(len(active) - 1, 0, -1):
         at = starts[: active[t]] + t
         clean, toxic = 1 - behind[at], odds[at] * behind[at]
@@ -127,7 +146,7 @@ def fit_tagger(texts: list[str], toxic: list[int]) -> Tagger:
     tags = np.array([w in terms or "^" + w[:5] in terms for w in words]) & (np.array(toxic)[of_doc] == 1)
 
     # Learn from every sentence that holds a toxic word, and as many words of others.
-    lengths = sentence_lengths(is_word)
+    lengths = cut_lengths(sentence_lengths(is_word), SENTENCE_WORDS)
     of_sentence = np.repeat(np.arange(len(lengths)), lengths)
     hit = np.bincount(of_sentence, tags, len(lengths)) > 0
     others = np.random.default_rng(3).permutation(np.flatnonzero(~hit))

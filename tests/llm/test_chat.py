@@ -41,3 +41,9 @@ def test_turns_without_an_id_form_one_conversation(table):
     turns = table([(None, 2, "assistant", "b"), (None, 1, "user", "a"), (1, 1, "user", "c")], "conv_id long, turn long, role string, text string")
     found = {r.tree_id: chat.parse_turns(r.formatted) for r in chat.format_conversations(chat.threaded(turns)).collect()}
     assert found == {None: [("user", "a"), ("assistant", "b")], 1: [("user", "c")]}
+
+
+def test_a_very_long_thread(spark):
+    turns = spark.range(20_000).selectExpr("7L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "string(id) text")
+    (found,) = chat.format_conversations(chat.threaded(turns)).collect()
+    assert [text for _, text in chat.parse_turns(found.formatted)] == [str(i) for i in range(20_000)]

@@ -29,6 +29,29 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(marginal, np.concatenate(expected)) and np.allclose(pairs, expected_pairs)
 
 
+def test_long_sentences_are_one_chain():
+    draw = np.random.default_rng(4)
+    lengths = np.array([250, 3, 100, 101])
+    scores, moves = draw.normal(size=lengths.sum()), draw.normal(size=(2, 2))
+    marginal, _ = toxicity.forward_backward(scores, moves, lengths)
+    for own, found in zip(np.split(scores, np.cumsum(lengths)[:-1]), np.split(marginal, np.cumsum(lengths)[:-1])):
+        weight, step = np.stack([np.ones(len(own)), np.exp(own)], axis=1), np.exp(moves)
+        forward, backward = [weight[0]], [np.ones(2)]
+        for w in weight[1:]:
+            forward.append((forward[-1] @ step) * w)
+        for w in weight[:0:-1]:
+            backward.append(step @ (w * backward[-1]))
+        both = np.array(forward) * np.array(backward[::-1])
+        assert np.allclose(found, both[:, 1] / both.sum(axis=1))
+
+
+def test_spans_fit_letters_that_grow_in_lower_case():
+    tagger = toxicity.Tagger({"": -9.0, "insult": 20.0}, np.zeros((2, 2)), 1.0)
+    text = "\u0130stanbul \u0130 insult b"
+    _, (numbers,) = toxicity.tag_texts(tagger, [text], {})
+    assert [text[s["start"]: s["end"]] for s in toxicity._spans(text, numbers)] == ["insult"]
+
+
 @pytest.fixture(scope="module")
 def corpus():
     pick = random.Random(2)
