@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from redeemkit.config import job_output_dir
-from redeemkit.operators import network, profiling, shoppers
+from redeemkit.operators import affinity, network, profiling, shoppers
 from redeemkit.schemas import ONLINE_COLUMNS
 from redeemkit.sources.files import read_online_log, write_csv_lines
 from redeemkit.sources.staging import materialize
-from redeemkit.sources.tables import read_offline_records, read_online_records
+from redeemkit.sources.tables import read_coupon_requests, read_offline_records, read_online_records
 
 LOG_DAYS = ("20160101", "20160630")
 # The month whose coupons are judged, and the one in which shoppers may buy more for it.
@@ -56,6 +56,18 @@ def merchants_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame
     return network.bought_together(read_offline_records(spark, tables_dir))
 
 
+def request_merchant_affinity(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How well each requested coupon's store suits its shopper, by what similar ones buy.
+
+    How well affinity ranks held-out purchases, beside the stores' popularity, is written
+    as the table ``ranking``.
+    """
+    out = output_dir or job_output_dir(spark, "request_merchant_affinity")
+    pairs = affinity.bought_pairs(read_offline_records(spark, tables_dir))
+    affinity.ranking_quality(pairs).write.parquet(f"{out}/ranking.parquet")
+    return affinity.request_affinity(read_coupon_requests(spark, tables_dir), pairs)
+
+
 def online_csv_activity(spark: SparkSession, csv_path: str) -> DataFrame:
     """Rows per shop and per shopper of an online log in CSV files with header lines."""
     log = materialize(read_online_log(spark, csv_path).select("merchant_id", "user_id"), "online-log")
