@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from redeemkit.functions.missing import bought, is_present, normalized
 from redeemkit.sources.staging import materialize
 
-SETTINGS = {"rank": 12, "maxIter": 10, "regParam": 0.1, "alpha": 10.0, "implicitPrefs": True, "seed": 42}
+SETTINGS = {"rank": 8, "maxIter": 10, "regParam": 1.0, "alpha": 1.0, "implicitPrefs": True, "seed": 42}
 PAIR = ("user_id", "merchant_id")
 # One purchase pair in so many is held out to measure how well affinity ranks stores.
 FOLDS = 5
