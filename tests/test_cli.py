@@ -7,7 +7,7 @@ from redeemkit import cli
 
 def test_every_job_is_listed():
     names = cli.jobs()
-    assert len(names) == 79
+    assert len(names) == 80
     assert "training_table_job" in names and "streaming_user_features" in names
 
 
