@@ -39,7 +39,7 @@ from redeemkit.sources.staging import materialize, staging_path
 
 MAX_CODE_BITS = 20
 STRETCH = 256
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 NULL_ID = -1 - (1 << 62)
 # Words whose token ids a Python process remembers before it starts afresh.  A dictionary
 # of 700,000 would take twice the room.
@@ -74,10 +74,19 @@ def _plain(tokenizer):
 
 @functools.lru_cache(maxsize=2)
 def _remembered(path: str) -> dict[str, bytes]:
-    """Token ids by stretch of text; lives as long as the Python process of a task."""
+    """Token ids by stretch of text; lives as long as the Python process of a task, or
+    until :func:`_forget`."""
     return {}
 
 
+def _forget() -> None:
+    """Gives back the memory that encoding held: Spark uses the same Python processes for
+    the tasks that follow."""
+    _remembered.cache_clear()
+    _tokenizer.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = True, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """(doc_id, n_tokens, ids): the ids of each text and then ``end_id``, packed as
     unsigned integers of 16 bits, or of 32 if the vocabulary needs them.
@@ -248,6 +257,7 @@ def write_token_files(tokens: DataFrame, folder: str | None = None) -> DataFrame
     tokens = materialize(tokens, "tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget()
         total = np.zeros(0, np.int64)
         for batch in batches:
             packed = [unpacked(p, n) for p, n in zip(batch.column("ids").to_pylist(), batch.column("n_tokens").to_pylist())]
@@ -265,6 +275,7 @@ def write_token_files(tokens: DataFrame, folder: str | None = None) -> DataFrame
     codes = canonical_codes(lengths)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget()
         shard = TaskContext.get().partitionId()
         path, stream, rows = None, None, []
         docs, sizes, held, waiting = [], [], [], 0

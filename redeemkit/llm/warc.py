@@ -28,10 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redeemkit.llm.files import new_file, read_range
+from redeemkit.llm.words import text_chunks
 from redeemkit.sources.staging import materialize, staging_path
 
 LEAST_REVISITED_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
+READ_BYTES = 64 << 20
 BLOCK_ENTRIES = 256
 _INDEX = "url_key string, page_id long, file string, offset long, length long"
 
@@ -67,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, stream = None, None
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_chunks(whole, "html")):
             rows = []
             for row in batch.to_pylist():
                 if stream is None or stream.tell() >= ARCHIVE_BYTES:
@@ -207,8 +209,11 @@ def find_captures(requests: DataFrame, index: DataFrame) -> DataFrame:
     page_id, file, offset, length).  Only the list of index files, one row per task
     that wrote the index, goes through the driver."""
     files = sorted(tuple(r) for r in index.collect())
-    key = F.udf(url_key, "string")
-    wanted = requests.select(key("url").alias("url_key"), F.coalesce(F.col("page_id").cast("long"), F.lit(-1)).alias("page_id"))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.array([url_key(u) for u in batch.column("url").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([keys, batch.column("page_id")], names=["url_key", "page_id"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         captures = _Captures(files)
@@ -226,13 +231,18 @@ def find_captures(requests: DataFrame, index: DataFrame) -> DataFrame:
             )
 
     # Sorted requests read each block once.
-    wanted = materialize(wanted.distinct(), "requests")
+    requests = requests.select(
+        F.col("url").cast("string"), F.coalesce(F.col("page_id").cast("long"), F.lit(-1)).alias("page_id")
+    )
+    wanted = materialize(requests.mapInArrow(keyed, "url_key string, page_id long").distinct(), "requests")
     return wanted.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id").mapInArrow(find, _INDEX)
 
 
 def read_captures(captures: DataFrame) -> DataFrame:
     """Reads the archived records: (page_id, payload_bytes, payload_digest,
-    record_type, refers_to).  A response's length and digest come from its payload."""
+    record_type, refers_to).  A response's length and digest come from its payload.
+    Each task reads about ``READ_BYTES`` of neighbouring records, or less where that
+    would leave cores idle."""
     number = lambda urn: int(urn[len("<urn:page:"):-1]) if len(urn) > len("<urn:page:>") else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +261,9 @@ def read_captures(captures: DataFrame) -> DataFrame:
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    ordered = materialize(captures.select("file", "offset", "length"), "located")
-    return ordered.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(
+    located = materialize(captures.select("file", "offset", "length"), "located")
+    total = located.agg(F.sum("length")).first()[0] or 0
+    parts = max(located.sparkSession.sparkContext.defaultParallelism, -(-total // READ_BYTES))
+    return located.repartitionByRange(parts, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
