@@ -54,6 +54,17 @@ def test_clusters_in_several_blocks_lose_no_link(table, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows)
 
 
+def test_parts_grow_with_the_postings_and_lose_no_link(spark, table, monkeypatch):
+    monkeypatch.setattr(similar, "PART_POSTINGS", 500)
+    monkeypatch.setattr(similar, "SLICE_POSTINGS", 60)
+    rows = near_copies(4, 60, 4)
+    postings = sum(n for n, _ in brute_force(rows).values())
+    assert similar._parts(spark, postings) == -(-postings // 500)
+    assert similar._parts(spark, 10 * postings) == -(-10 * postings // 500)
+    found = similar.similarity_groups(table(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows)
+
+
 def test_empty_table_and_repeated_rows(table):
     schema = "doc_id long, text string, component_id string"
     assert similar.similarity_groups(table([], schema)).count() == 0
