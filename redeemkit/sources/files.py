@@ -4,22 +4,26 @@ Files are written as text lines built inside the JVM (``concat_ws``), so the
 format is exactly "fields joined by commas, missing as ``null``" with no
 quoting - the format the downstream readers parse.
 
-Consumers want one ``.csv`` file per output, so the last step of a write is one
-task, whatever the size: rows stream through it, and the work before it stays
-parallel.  ``single_file=False`` writes parallel part files instead.
+Consumers want one ``.csv`` file per output.  Tasks write its parts side by side and then
+copy each part to its place in the one file, so no task handles all rows.  That takes a
+folder of a mounted file system; in other storage, one task writes the file.
+``single_file=False`` leaves the part files as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
+import pyarrow as pa
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemkit.functions.lines import csv_line
 from redeemkit.functions.missing import MISSING_TOKEN
 from redeemkit.sources.landed import parse_records, reload_counts
+from redeemkit.sources.staging import remove_own, staging_path
 from redeemkit.schemas import (
     MERCHANT_COUNT_FILES,
     MERCHANT_COUNTS,
@@ -33,6 +37,46 @@ from redeemkit.schemas import (
 )
 
 
+# Bytes that a task copies at a time.
+COPIED_BYTES = 8 << 20
+
+
+def _write_one_file(lines: DataFrame, header: list[str], path: str, mode: str) -> None:
+    """Writes the text ``lines``, after those of ``header``, as one file in the folder ``path``."""
+    spark = lines.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    storage = lambda folder: hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = spark.createDataFrame([(line,) for line in header], "value string").coalesce(1)
+    staged, files = staging_path(spark, "lines"), storage(path)
+    if {files.getUri().getScheme(), storage(staged).getUri().getScheme()} != {"file"}:
+        names.union(lines.repartition(1)).coalesce(1).write.mode(mode).option("compression", "none").text(path)
+        return
+    names.write.mode(mode).option("compression", "none").text(path)
+    (first,) = files.globStatus(hadoop_path(path, "part-*.txt"))
+    target, start = first.getPath().toUri().getPath(), first.getLen()
+    # The checksum beside the file holds for its first lines only.
+    files.delete(hadoop_path(path, f".{first.getPath().getName()}.crc"), False)
+    lines.write.option("compression", "none").text(staged)
+    parts = []
+    for part in files.globStatus(hadoop_path(staged, "part-*")):
+        parts.append((part.getPath().toUri().getPath(), start))
+        start += part.getLen()
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                # Each part has its own place, so a repeated task writes the same again.
+                with open(row["source"], "rb") as source, open(target, "r+b") as there:
+                    there.seek(row["start"])
+                    while some := source.read(COPIED_BYTES):
+                        there.write(some)
+            yield batch
+
+    listed = spark.createDataFrame(parts, "source string, start long").repartition(max(1, len(parts)), "start")
+    listed.mapInArrow(copy, listed.schema).write.format("noop").mode("overwrite").save()
+    remove_own(spark, staged)
+
+
 def write_csv_lines(
     df: DataFrame,
     columns: Sequence[str],
@@ -51,18 +95,18 @@ def write_csv_lines(
     """
     spark = df.sparkSession
     out = df.select(csv_line(columns, missing, quoted).alias("value"))
-    if single_file:
-        out = out.repartition(1)
     if header:
         first = ",".join(columns if header is True else header)
-    if header and not single_file and not df.isEmpty():
+    if single_file:
+        _write_one_file(out, [first] if header else [], path, mode)
+    elif header and not df.isEmpty():
         # Numbers of rows start anew in each partition, and so in each file.
         starts = F.monotonically_increasing_id() % (1 << 33) == 0
         out = out.select(F.when(starts, F.concat(F.lit(first + "\n"), "value")).otherwise(F.col("value")).alias("value"))
     elif header:
-        names = spark.createDataFrame([(first,)], "value string").coalesce(1)
-        out = names.union(out).coalesce(1)
-    out.write.mode(mode).option("compression", "none").text(path)
+        out = spark.createDataFrame([(first,)], "value string").coalesce(1)
+    if not single_file:
+        out.write.mode(mode).option("compression", "none").text(path)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
     files = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
     for part in files.globStatus(hadoop_path(path, "part-*.txt")):

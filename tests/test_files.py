@@ -148,6 +148,19 @@ def test_each_delivery_is_one_csv_file(spark, small, scratch_dir):
         assert next(lines) == "user_id,merchant_id,coupon_id,discount_rate,distance,date_received,date\n"
 
 
+def test_no_task_handles_a_whole_delivery(spark, scratch_dir):
+    rows = spark.range(4000, numPartitions=8).select(*[F.col("id").cast("string").alias(c) for c in OFFLINE_FILES.columns])
+    spark.sparkContext.setJobGroup(scratch_dir, "delivery")
+    write_samples(rows, f"{scratch_dir}/one", header=True)
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(scratch_dir)))
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks == 8
+    (path,) = glob.glob(f"{scratch_dir}/one/*.csv")
+    lines = open(path).read().split("\n")
+    assert lines[0].startswith("user_id,") and lines[-1] == ""
+    assert sorted(lines[1:-1]) == sorted(",".join([str(i)] * 7) for i in range(4000))
+
+
 def test_count_file_with_header(spark, scratch_dir):
     from redeemkit.sources.files import read_feature_table, write_user_table
 
