@@ -6,17 +6,21 @@ have the same few stores, so equal baskets are counted once.  No pairs of stores
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redeemkit.config import broadcast_bytes
 from redeemkit.functions.missing import bought, is_present
+from redeemkit.operators.affinity import numbered
 from redeemkit.sources.staging import materialize
 
 # Share of a store's importance that its shoppers' other stores decide.
 DAMPING = 0.85
-# Largest change of any importance, relative to it, at which the iteration ends.
+# What the equation of any importance may lack, relative to it, when the iteration ends.
 TOLERANCE = 2e-5
+STORE_BYTES = 16
 MIN_SHOPPERS, SHOPPERS_PER_RULE = 20, 500
 
 
@@ -32,33 +36,51 @@ def merchant_importance(log: DataFrame) -> DataFrame:
     stores that matter.
 
     Importance flows from each store to its shoppers in equal parts, and from each shopper
-    to their stores, until it no longer changes; a fixed part goes to all stores alike.
+    to their stores, until that agrees; a fixed part goes to all stores alike.
     """
     links = materialize(
         baskets(log).select(F.xxhash64("stores").alias("basket"), "shoppers", F.size("stores").alias("k"), F.explode("stores").alias("merchant_id")),
         "links",
     )
-    stores = materialize(links.groupBy("merchant_id").agg(F.sum("shoppers").alias("shoppers")), "stores")
+    stores = links.groupBy("merchant_id").agg(F.sum("shoppers").alias("shoppers"))
+    stores = materialize(stores.join(numbered(links, "merchant_id", "store"), "merchant_id"), "stores")
     n, total = stores.agg(F.count(F.lit(1)), F.sum("shoppers")).first()
     if not n:
-        return stores.withColumn("importance", F.lit(0.0))
+        return stores.select("merchant_id", "shoppers", F.lit(0.0).alias("importance"))
     rest = (1 - DAMPING) / n
-    # Without the fixed part, importance would be in proportion to the shoppers.
-    current = stores.withColumn("importance", rest + DAMPING * F.col("shoppers") / total)
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Baskets stay where they are; only sums per store move.
+    held = (
+        links.join(stores.select("merchant_id", "store"), "merchant_id")
+        .select("basket", (F.col("shoppers") / F.col("k")).alias("weight"), "store").repartition(parts, "basket").persist(StorageLevel.DISK_ONLY)
+    )
+    small = F.broadcast if n * STORE_BYTES <= broadcast_bytes(log.sparkSession) else lambda rows: rows
+    # Chebyshev iteration: ``missing`` is what the equation still lacks, ``step`` the next
+    # change.  Without the fixed part, importance would be in proportion to the shoppers.
+    middle, radius = 1 - DAMPING / 2, DAMPING / 2
+    share = F.col("shoppers") / total
+    current = stores.select("store", "shoppers", share.alias("importance"), (rest - (1 - DAMPING) * share).alias("missing"))
+    current = current.withColumn("step", F.col("missing") / middle)
+    ratio = radius / middle
     while True:
-        given = current.select("merchant_id", (F.col("importance") / F.col("shoppers")).alias("given"))
-        held = links.join(given, "merchant_id").groupBy("basket").agg(F.sum("given").alias("held"))
-        passed = links.join(held, "basket").groupBy("merchant_id").agg(F.sum(F.col("held") * F.col("shoppers") / F.col("k")).alias("passed"))
-        following = materialize(
-            current.join(passed, "merchant_id").select(
-                "merchant_id", "shoppers", F.col("importance").alias("before"), (rest + DAMPING * F.col("passed")).alias("importance")
-            ),
+        given = small(current.select("store", (F.col("step") / F.col("shoppers")).alias("given")))
+        passed = (
+            held.join(given, "store").groupBy("basket", "weight").agg(F.sum("given").alias("given"), F.collect_list("store").alias("stores"))
+            .select(F.explode("stores").alias("store"), (F.col("given") * F.col("weight")).alias("passed"))
+            .groupBy("store").agg(F.sum("passed").alias("passed"))
+        )
+        following = 1 / (2 * middle / radius - ratio)
+        current = materialize(
+            current.join(passed, "store")
+            .withColumns({"importance": F.col("importance") + F.col("step"), "missing": F.col("missing") - F.col("step") + DAMPING * F.col("passed")})
+            .select("store", "shoppers", "importance", "missing", (following * ratio * F.col("step") + 2 * following / radius * F.col("missing")).alias("step")),
             "importance",
         )
-        change = following.agg(F.max(F.abs(F.col("importance") / F.col("before") - 1))).first()[0]
-        current = following.drop("before")
-        if change <= TOLERANCE:
-            return current
+        ratio = following
+        # No store has less importance than the fixed part.
+        if current.agg(F.max(F.abs("missing") / F.greatest("importance", F.lit(rest)))).first()[0] <= TOLERANCE:
+            held.unpersist()
+            return stores.select("merchant_id", "store").join(current, "store").select("merchant_id", "shoppers", "importance")
 
 
 def bought_together(log: DataFrame) -> DataFrame:
