@@ -220,8 +220,8 @@ def submission_outcome_evaluation(spark: SparkSession, tables_dir: str) -> DataF
     """
     log = read_offline_records(spark, tables_dir)
     history = features.history_counts(log)
-    classifier, _ = holdout_classifier(spark, tables_dir, history)
-    regressor, _ = fitted_regressor(spark, log, *history)
+    classifier, known = holdout_classifier(spark, tables_dir, history)
+    regressor = forest.train_regressor(known.drop("bucket", "split"))
     rows = metrics.with_fixed_score(_scoring_rows(spark, tables_dir, history), "fixed_score")
     rows = forest.propensity(regressor, forest.majority_class(classifier, rows, "classifier"), "regressor")
     receipts = deliveries.merge_deliveries(read_receipt_deliveries(spark, tables_dir))

@@ -114,3 +114,24 @@ def test_equal_counts_get_equal_scores(spark, small):
     scored = forest.propensity(model, rows, out="prob")
     spread = scored.groupBy(*FEATURE_COLUMNS).agg(F.countDistinct("prob").alias("n"))
     assert spread.where("n > 1").count() == 0
+
+
+def test_forests_share_dealt_rows(spark):
+    from redeemkit.operators import forest
+    from redeemkit.schemas import FEATURE_COLUMNS
+
+    # Made-up counts.
+    rows = spark.range(400).selectExpr(*[f"id * {i + 3} % 17 AS {c}" for i, c in enumerate(FEATURE_COLUMNS)], "CAST(id % 3 = 0 AS int) AS label")
+    dealt = forest.dealt_rows(rows)
+    assert dealt.storageLevel.useDisk
+    assert forest.train_classifier(dealt).toDebugString.split("\n")[1:] == forest.train_classifier(rows).toDebugString.split("\n")[1:]
+    dealt.unpersist()
+
+
+def test_both_forests_learn_from_one_training_table(spark, small, monkeypatch):
+    from redeemkit.plans import models
+
+    built, table = [], models.features.training_table
+    monkeypatch.setattr(models.features, "training_table", lambda *args: built.append(1) or table(*args))
+    models.submission_outcome_evaluation(spark, small)
+    assert len(built) == 1
