@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -89,3 +90,24 @@ def test_components(table, edges):
     assert set(found) == nodes
     assert all(found[a] == found[b] for a, b in edges if a != b)
     assert len(set(found.values())) == (1 if (100, 101) not in edges else 2)
+
+
+def test_parts_are_taken_in_small_batches_and_held_once():
+    sets, each = np.arange(4_000, dtype=np.int64) << 32, 500
+    rng = np.random.default_rng(3)
+
+    def batches():
+        for own in np.split(sets, 40):
+            shingles = rng.integers(0, 1 << 63, len(own) * each, dtype=np.uint64)
+            columns = [own, np.full(len(own), each, np.int32), np.full(len(own), each, np.int32), shingles]
+            yield similar._record_batch([dict(zip(
+                ["part", "sets", "sizes", "counts", "shingles", "lengths"], [0, *[c.tobytes() for c in columns], b""]
+            ))])
+
+    next(similar._slices(batches(), "set"))  # modules that are loaded at first use don't count
+    tracemalloc.start()
+    found = [len(shingles) for _, _, shingles, _ in similar._slices(batches(), "set")]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(found) == len(sets) * each and len(found) > 1
+    assert peak < 2.5 * 8 * sum(found)
