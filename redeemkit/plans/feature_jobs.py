@@ -28,7 +28,7 @@ from redeemkit.schemas import (
     USER_FILE_HEADER,
 )
 from redeemkit.sources.files import (
-    read_headed_csv,
+    read_quoted_csv,
     write_merchant_table,
     write_samples,
     write_user_table,
@@ -200,11 +200,11 @@ def headed_file_handoff(
     write_merchant_table(merchants, f"{out}/merchants", header=MERCHANT_FILE_HEADER, quoted=True)
 
     def counts(name, header, columns):
-        table = read_headed_csv(spark, f"{out}/{name}")
+        table = read_quoted_csv(spark, f"{out}/{name}")
         named = [F.col(h).cast("bigint").alias(c) for h, c in zip(header[1:], columns)]
         return materialize(table.select(header[0], *named), f"headed-{name}")
 
-    receipts = labelled_samples(read_headed_csv(spark, f"{out}/positives"), read_headed_csv(spark, f"{out}/negatives"))
+    receipts = labelled_samples(read_quoted_csv(spark, f"{out}/positives"), read_quoted_csv(spark, f"{out}/negatives"))
     sides = features.history_sides(
         counts("users", USER_FILE_HEADER, USER_COUNTS), counts("merchants", MERCHANT_FILE_HEADER, MERCHANT_COUNTS)
     )

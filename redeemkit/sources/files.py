@@ -17,13 +17,13 @@ from dataclasses import replace
 
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redeemkit.functions.lines import csv_line
 from redeemkit.functions.missing import MISSING_TOKEN
 from redeemkit.sources.landed import parse_records, reload_counts
-from redeemkit.sources.staging import remove_own, staging_path
+from redeemkit.sources.staging import materialize, remove_own, staging_path
 from redeemkit.schemas import (
     MERCHANT_COUNT_FILES,
     MERCHANT_COUNTS,
@@ -206,6 +206,80 @@ def read_headed_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     )
 
 
+def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`read_headed_csv`, for files that ``write_csv_lines`` wrote with a
+    header and ``quoted``; many tasks read one file.
+
+    In such files, a line break belongs to a value exactly where an odd number of quotes
+    stands before it.  The quotes of each stretch of a file are counted first, which tells
+    how the next one begins.  Records that cross the end of a stretch are put together last.
+    """
+    columns = read_headed_csv(spark, path).columns
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        (quotes % 2 == 1).alias("odd"), F.col("value").cast("binary").alias("line"),
+    )
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = lines.groupBy("file", "start").agg(F.count_if("odd").alias("odd")).withColumn("before", F.sum("odd").over(before))
+    inside = {(row.file, row.start) for row in stretches.where("before % 2 = 1").collect()}
+    pieces = materialize(
+        lines.mapInArrow(lambda batches: _records(batches, inside), "file string, start long, opens boolean, text binary"), "csv-records"
+    ).withColumn("text", F.col("text").cast("string"))
+    so_far = Window.partitionBy("file").orderBy("start", "opens")
+    torn = pieces.where("opens is not null").withColumn("record", F.count_if("opens").over(so_far))
+    joined = torn.groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("start", "opens", "text"))).alias("parts"))
+    records = pieces.where("opens is null").select("text").unionByName(joined.select(F.array_join("parts.text", "\n").alias("text")))
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in columns)
+    options = {"quote": '"', "escape": '"', "nullValue": MISSING_TOKEN, "emptyValue": "", "lineSep": "\n", "multiLine": "true"}
+    return records.select(F.from_csv("text", schema, options).alias("row")).select("row.*")
+
+
+def _records(batches: Iterator[pa.RecordBatch], inside: set[tuple[str, int]]) -> Iterator[pa.RecordBatch]:
+    """Records of whole stretches without the header, each from one line or several.
+
+    ``inside`` names the stretches that begin within a value.  Of a record that crosses the
+    end of a stretch there is a piece for each one; ``opens`` marks the first and is null for
+    whole records.
+    """
+    stretch, held, quoted, opens = None, [], False, True
+
+    def rows(texts: list[bytes], opens: bool | None) -> pa.RecordBatch:
+        columns = [[stretch[0]] * len(texts), [stretch[1]] * len(texts), [opens] * len(texts), texts]
+        kinds = [pa.string(), pa.int64(), pa.bool_(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["file", "start", "opens", "text"])
+
+    for batch in batches:
+        whole = []
+        for file, start, odd, line in zip(*(c.to_pylist() for c in batch.columns)):
+            if (file, start) != stretch:
+                if whole:
+                    yield rows(whole, None)
+                    whole = []
+                if held:
+                    yield rows([b"\n".join(held)], opens)
+                stretch, held = (file, start), []
+                quoted = stretch in inside
+                opens = not quoted
+                if start == 0:
+                    continue
+            quoted ^= odd
+            if quoted or held or not opens:
+                held.append(line)
+                if quoted:
+                    continue
+                if not opens:
+                    yield rows([b"\n".join(held)], False)
+                    held, opens = [], True
+                    continue
+                line, held = b"\n".join(held), []
+            whole.append(line)
+        if whole:
+            yield rows(whole, None)
+    if held:
+        yield rows([b"\n".join(held)], opens)
+
+
 def read_feature_table(spark: SparkSession, path: str, entity: str, header: bool = False) -> DataFrame:
     """A user or merchant count table written by ``write_user_table`` or
     ``write_merchant_table`` (or delivered in that form): an empty count is 0

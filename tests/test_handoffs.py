@@ -10,6 +10,7 @@ from helpers import as_bag, spark_rows
 from redeemkit.operators import deliveries, metrics
 from redeemkit.plans import feature_jobs, ingest, models
 from redeemkit.schemas import OFFLINE_COLUMNS, OFFLINE_SCHEMA
+from redeemkit.sources.files import read_quoted_csv, write_samples
 
 
 def test_headed_files_keep_awkward_text(spark, scratch_dir):
@@ -24,6 +25,20 @@ def test_headed_files_keep_awkward_text(spark, scratch_dir):
         assert open(path).readline().rstrip("\n") == first
 
 
+def test_many_tasks_read_one_file_with_torn_lines(spark, scratch_dir):
+    # Made-up values with quotes and line breaks, some longer than what one task reads.
+    texts = ["a", 'b"\n"', "\n" * 90, "c,\r\n", "line\n" * 200, '"', None, "", "long " * 30, '"\n' * 50]
+    rows = [(f"u{i}", texts[i % 10], "c", texts[i * 7 % 9], "1", "20160101", None) for i in range(30)]
+    write_samples(spark.createDataFrame(rows, OFFLINE_SCHEMA), f"{scratch_dir}/one", header=True, quoted=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        back = as_bag(spark_rows(read_quoted_csv(spark, f"{scratch_dir}/one")))
+        assert spark.read.text(f"{scratch_dir}/one").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert back == as_bag(rows)
+
+
 def test_months_start_from_the_month_before(spark, scratch_dir):
     # Made-up landed lines: two months, a stored count and a shopper without id.
     lines = [
