@@ -25,7 +25,8 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from itertools import accumulate, chain
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -59,19 +60,6 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-@contextmanager
-def _plain(tokenizer):
-    """Leaves out the tokenizer's normaliser: words of a-z alone hold nothing to normalise."""
-    from tokenizers import normalizers
-
-    own = tokenizer.normalizer
-    tokenizer.normalizer = normalizers.Sequence([])
-    try:
-        yield tokenizer
-    finally:
-        tokenizer.normalizer = own
-
-
 @functools.lru_cache(maxsize=2)
 def _remembered(path: str) -> dict[str, bytes]:
     """Token ids by stretch of text; lives as long as the Python process of a task, or
@@ -138,23 +126,44 @@ def _pack_words(words: list[str], tokenizer, kind: np.dtype) -> list[bytes]:
     return [ids[a:b] for a, b in zip([0, *(ends + kind.itemsize).tolist()], ends.tolist())]
 
 
+def _pack_letters(words: list[str], tokenizer, kind: np.dtype) -> list[bytes]:
+    """The ids of words of a-z alone.  A tokenizer that takes such a word as it stands hands
+    it to its model, so the model is asked at once."""
+    steps = tokenizer.pre_tokenizer
+    as_it_stands = steps is None or steps.pre_tokenize_str(ascii_lowercase) == [(ascii_lowercase, (0, len(ascii_lowercase)))]
+    if not as_it_stands or any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values()):
+        return _pack_words(words, tokenizer, kind)
+    ids = [[token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, words)]
+    packed = np.fromiter(chain.from_iterable(ids), kind).tobytes()
+    ends = [kind.itemsize * end for end in accumulate(map(len, ids))]
+    return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def _learn(words: set[str], known: dict[str, bytes], tokenizer_path: str, kind: np.dtype) -> None:
-    """Adds ``words`` to ``known``.  Those that differ in case or in a last full stop or
-    comma are encoded once."""
-    bare = {}
+    """Adds ``words`` to ``known``.  Those that differ in case or in the punctuation after
+    them are encoded once."""
+    parted, simple, other = {}, set(), set()
     for word in words:
-        stem = word[:-1] if word[-1:] in (".", ",") and word[:-1].isalpha() else word
-        bare[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
-    new = list({*bare.values(), ".", ","}.difference(known))
-    simple = [w for w in new if w.isascii() and w.isalpha()]
-    other = [w for w in new if not (w.isascii() and w.isalpha())]
+        stem = word.rstrip(punctuation)
+        if not stem.isalpha():
+            other.add(word)
+            continue
+        tail = word[len(stem):]
+        if tail:
+            other.add(tail)
+        if stem.isascii():
+            stem = stem.lower()
+            simple.add(stem)
+        else:
+            other.add(stem)
+        parted[word] = stem, tail
     tokenizer = _tokenizer(tokenizer_path)
-    with _plain(tokenizer):
-        known.update(zip(simple, _pack_words(simple, tokenizer, kind)))
+    simple, other = list(simple.difference(known)), list(other.difference(known))
+    known.update(zip(simple, _pack_letters(simple, tokenizer, kind)))
     known.update(zip(other, _pack_words(other, tokenizer, kind)))
-    for word, stem in bare.items():
+    for word, (stem, tail) in parted.items():
         if word not in known:
-            known[word] = known[stem] + known[word[-1]] if len(word) > len(stem) else known[stem]
+            known[word] = known[stem] + known[tail] if tail else known[stem]
 
 
 def unpacked(ids: bytes, n_tokens: int) -> np.ndarray:

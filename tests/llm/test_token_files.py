@@ -45,6 +45,19 @@ def test_files_hold_what_the_tokenizer_gives(table, monkeypatch):
     assert sorted((tuple(r) for r in found), key=lambda r: r[1]) == expected
 
 
+def test_words_are_encoded_once_whatever_their_case_and_punctuation(monkeypatch):
+    path, kind = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), np.dtype("<u2")
+    asked = []
+    for name in ("_pack_letters", "_pack_words"):
+        pack = getattr(token_files, name)
+        monkeypatch.setattr(token_files, name, lambda words, *a, pack=pack: asked.extend(words) or pack(words, *a))
+    words = {"Harbour", "harbour!!", "HARBOUR.***", "harbour,", "été", "été?!", "it's", "'s", "it'", "x<|endoftext|>", ""}
+    known = {}
+    token_files._learn(words, known, path, kind)
+    assert sorted(w for w in asked if "harb" in w.lower() or "été" in w) == ["harbour", "été"]
+    assert {w: known[w] for w in words} == {w: token_files._pack([w], token_files._tokenizer(path), kind)[0] for w in words}
+
+
 def test_empty_table(table):
     tokens = table([], "doc_id long, n_tokens long, ids binary")
     assert token_files.read_token_files(token_files.write_token_files(tokens)).count() == 0
