@@ -46,6 +46,33 @@ def test_request_counts_hold_earlier_days_only(spark):
     ]
 
 
+@pytest.mark.parametrize("hot", [{"user_id": [], "merchant_id": []}, {"user_id": ["u1"], "merchant_id": ["m0", "m2"]}])
+def test_known_counts_join_only_for_hot_keys(spark, monkeypatch, hot):
+    draw = random.Random(5)
+    days = ["20160101", "20160102", "20160105", "00000007", "+2016010", " 2016010", "2016", "null", None]
+    # Made-up rows, some without ids and some with days that are none.
+    rows = [
+        (draw.choice(["u1", "u2", "null", None]), f"m{draw.randrange(3)}", draw.choice(["c", "null"]), "1", "1", draw.choice(days), draw.choice(days))
+        for _ in range(300)
+    ]
+    is_day = lambda day: day is not None and len(day) == 8 and day.isdigit()
+    present = lambda value: value not in (None, "null")
+    sold = [(u, m, max(d, r) if is_day(r) else d, present(c)) for u, m, c, _, _, r, d in rows if present(d) and is_day(d)]
+    expected = sorted(
+        (
+            sum(c for u, _, d, c in sold if present(u) and u == row[0] and d < row[5]), sum(1 for u, _, d, _ in sold if present(u) and u == row[0] and d < row[5]),
+            sum(1 for r in rows if present(r[2]) and is_day(r[5]) and r[1] == row[1] and r[5] < row[5]),
+            sum(c for _, m, d, c in sold if m == row[1] and d < row[5]), sum(1 for _, m, d, _ in sold if m == row[1] and d < row[5]),
+        ) if is_day(row[5]) else (0,) * 5
+        for row in rows if present(row[2])
+    )
+    monkeypatch.setattr(features, "hot_keys", lambda *_: hot)
+    log = spark.createDataFrame(rows, OFFLINE_SCHEMA)
+    for found in (features.point_in_time_table(log), features.point_in_time_scoring(log.where("coupon_id = 'c'"), log)):
+        assert sorted(tuple(r[c] for c in FEATURE_COLUMNS) for r in found.collect()) == expected
+        assert ("Join" in found._jdf.queryExecution().optimizedPlan().toString()) == bool(hot["user_id"])
+
+
 def test_calibrated_scores_keep_their_order(spark, small, scratch_dir):
     found = scores.calibrated_submission_job(spark, small, f"{scratch_dir}/out").collect()
     assert len(found) == read_coupon_requests(spark, small).count()
